@@ -11,7 +11,7 @@ os.environ.setdefault("TZ", "UTC")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from loomwork.session import build_session
-    s = build_session("local[8]", shuffle_partitions=8)
+    s = build_session("local[8]", shuffle_partitions=8, extra={"spark.driver.memory": "8g"})
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("ckpt")))
