@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loomwork.operators import ledger, pricing, projection, rules, state, stock
+from loomwork.operators import ledger, pricing, projection, reports, rules, state, stock
 from loomwork.plans import refresh
 from loomwork.tables import Snapshot
 
@@ -152,3 +152,42 @@ def sync_status_verdict(spark: SparkSession, base: str) -> DataFrame:
 
 def health_overview(spark: SparkSession, base: str) -> DataFrame:
     return ledger.health_overview(_snap(spark, base)["sync_run"])
+
+
+# Catalog reports ----------------------------------------------------------
+
+def tier_fallback_usage(spark: SparkSession, base: str) -> DataFrame:
+    return reports.tier_fallback_usage(projection.project_variations(_snap(spark, base)))
+
+
+def product_document(spark: SparkSession, base: str) -> DataFrame:
+    return reports.product_document(projection.desired_set(_snap(spark, base)))
+
+
+def style_counts_by_color(spark: SparkSession, base: str) -> DataFrame:
+    return reports.style_counts_by_color(projection.desired_set(_snap(spark, base)))
+
+
+def list_stores(spark: SparkSession, base: str) -> DataFrame:
+    s = _snap(spark, base)
+    desired = projection.desired_set(s)
+    summary = projection.store_catalog_summary(desired)
+    return reports.list_stores(desired, summary, s["store_tier"], s["logo_assignment"])
+
+
+def list_styles(spark: SparkSession, base: str) -> DataFrame:
+    s = _snap(spark, base)
+    return reports.list_styles(projection.desired_set(s), s["logo_assignment"])
+
+
+def detail_diagnostics(spark: SparkSession, base: str) -> DataFrame:
+    return reports.detail_diagnostics(_snap(spark, base)["catalog_detail"])
+
+
+def raw_value_audit(spark: SparkSession, base: str) -> DataFrame:
+    s = _snap(spark, base)
+    return reports.raw_value_audit({t: s[t] for t, _ in reports.AUDITED_COLUMNS})
+
+
+def duplicate_upc_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.duplicate_upc_report(_snap(spark, base)["erp_item"])

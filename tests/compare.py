@@ -50,7 +50,7 @@ def norm(v):
     if isinstance(v, dict):
         return ("m", tuple(sorted((str(k), repr(norm(x))) for k, x in v.items())))
     if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
+        return norm(v.asDict(recursive=False))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
