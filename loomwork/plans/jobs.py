@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loomwork.operators import ledger, pricing, projection, reports, rules, state, stock
+from loomwork.operators import content, ledger, pricing, projection, reports, rules, state, stock
 from loomwork.plans import refresh
 from loomwork.tables import Snapshot
 
@@ -191,3 +191,27 @@ def raw_value_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def duplicate_upc_report(spark: SparkSession, base: str) -> DataFrame:
     return reports.duplicate_upc_report(_snap(spark, base)["erp_item"])
+
+
+# Content ------------------------------------------------------------------
+
+def content_state_latest(spark: SparkSession, base: str) -> DataFrame:
+    return content.content_state_latest(_snap(spark, base)["content_event"])
+
+
+def content_event_dedupe(spark: SparkSession, base: str) -> DataFrame:
+    return content.content_event_dedupe(_snap(spark, base)["content_event"])
+
+
+def content_projection(spark: SparkSession, base: str) -> DataFrame:
+    s = _snap(spark, base)
+    return content.content_projection(projection.desired_set(s), s["content_event"])
+
+
+def media_backlog(spark: SparkSession, base: str) -> DataFrame:
+    return content.media_backlog(_snap(spark, base)["content_event"])
+
+
+def content_diff(spark: SparkSession, base: str) -> DataFrame:
+    s = _snap(spark, base)
+    return content.content_diff(s["content_event"], s["erp_item"], s["erp_style"], s["erp_style_color"])
