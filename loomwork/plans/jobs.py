@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loomwork.operators import content, ledger, pricing, projection, reports, rules, state, stock
+from loomwork.operators import content, ledger, overlay, pricing, projection, reports, rules, state, stock
 from loomwork.plans import refresh
 from loomwork.tables import Snapshot
 
@@ -215,3 +215,29 @@ def media_backlog(spark: SparkSession, base: str) -> DataFrame:
 def content_diff(spark: SparkSession, base: str) -> DataFrame:
     s = _snap(spark, base)
     return content.content_diff(s["content_event"], s["erp_item"], s["erp_style"], s["erp_style_color"])
+
+
+# Logo overlay -------------------------------------------------------------
+
+def overlay_feed_stamp(spark: SparkSession, base: str) -> DataFrame:
+    a = _snap(spark, base)["logo_assignment"]
+    gen = overlay.overlay_feed_stamp(overlay.empty_generation(a), a)
+    return gen.select("kind", "fdm4_store", "product_style", "garment_color_code", "option_row",
+                      "position", "row_version", "deleted_at")
+
+
+def feed_overlay(spark: SparkSession, base: str) -> DataFrame:
+    a = _snap(spark, base)["logo_assignment"]
+    return overlay.feed_overlay(overlay.overlay_feed_stamp(overlay.empty_generation(a), a))
+
+
+def assignment_integrity(spark: SparkSession, base: str) -> DataFrame:
+    return overlay.assignment_integrity(_snap(spark, base)["logo_assignment"])
+
+
+def assignment_vocab(spark: SparkSession, base: str) -> DataFrame:
+    return overlay.assignment_vocab(_snap(spark, base)["logo_assignment"])
+
+
+def csv_export(spark: SparkSession, base: str) -> DataFrame:
+    return overlay.csv_export(_snap(spark, base)["logo_assignment"])
