@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loomwork.operators import content, ledger, overlay, pricing, projection, reports, rules, state, stock
+from loomwork.operators import (content, feeds, ledger, overlay, pricing, projection, reports, rules, state,
+                                stock)
 from loomwork.plans import refresh
 from loomwork.tables import Snapshot
 
@@ -241,3 +242,24 @@ def assignment_vocab(spark: SparkSession, base: str) -> DataFrame:
 
 def csv_export(spark: SparkSession, base: str) -> DataFrame:
     return overlay.csv_export(_snap(spark, base)["logo_assignment"])
+
+
+# Feeds ----------------------------------------------------------------------
+
+def _first_state(spark, base):
+    s = _snap(spark, base)
+    res = refresh.catalog_refresh(s)
+    return s, res
+
+
+def feed_version(spark: SparkSession, base: str) -> DataFrame:
+    return feeds.feed_version(_first_state(spark, base)[1].state)
+
+
+def feed_products(spark: SparkSession, base: str) -> DataFrame:
+    return feeds.feed_products(_first_state(spark, base)[1].state)
+
+
+def feed_stores(spark: SparkSession, base: str) -> DataFrame:
+    s, res = _first_state(spark, base)
+    return feeds.feed_stores(res.state, res.summary, s["store_tier"], s["logo_assignment"])
