@@ -8,11 +8,13 @@ the operators they call take the parameters explicitly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loomwork.operators import (content, feeds, ledger, overlay, pricing, projection, reports, rules, state,
-                                stock)
+                                stock, usage)
+from loomwork.sources import inventory
 from loomwork.plans import refresh
-from loomwork.tables import Snapshot
+from loomwork.tables import ALL_TABLES, Snapshot, read_table
 
 
 def _snap(spark: SparkSession, base: str) -> Snapshot:
@@ -263,3 +265,29 @@ def feed_products(spark: SparkSession, base: str) -> DataFrame:
 def feed_stores(spark: SparkSession, base: str) -> DataFrame:
     s, res = _first_state(spark, base)
     return feeds.feed_stores(res.state, res.summary, s["store_tier"], s["logo_assignment"])
+
+
+# Usage ----------------------------------------------------------------------
+
+def rate_window(spark: SparkSession, base: str) -> DataFrame:
+    return usage.rate_window(read_table(spark, base, "events"))
+
+
+def usage_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return usage.usage_rollup(read_table(spark, base, "events"))
+
+
+def session_history_budget(spark: SparkSession, base: str) -> DataFrame:
+    return usage.session_history_budget(read_table(spark, base, "conversations"))
+
+
+def reservation_expiry(spark: SparkSession, base: str) -> DataFrame:
+    events = read_table(spark, base, "events")
+    as_of = events.agg(F.max("ts")).first()[0]
+    return usage.reservation_expiry(events, as_of)
+
+
+# Sources ----------------------------------------------------------------------
+
+def source_inventory(spark: SparkSession, base: str) -> DataFrame:
+    return inventory.source_inventory({t: read_table(spark, base, t) for t in ALL_TABLES})
