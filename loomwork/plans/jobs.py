@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.operators import (content, feeds, ledger, overlay, pricing, projection, reports, rules, state,
-                                stock, usage)
+from loomwork.operators import (color_class, content, feeds, ledger, overlay, overlay_batch, pricing, projection,
+                                reports, retention, rules, state, stock, usage)
 from loomwork.sources import inventory
 from loomwork.plans import refresh
 from loomwork.tables import ALL_TABLES, Snapshot, read_table
@@ -291,3 +291,28 @@ def reservation_expiry(spark: SparkSession, base: str) -> DataFrame:
 
 def source_inventory(spark: SparkSession, base: str) -> DataFrame:
     return inventory.source_inventory({t: read_table(spark, base, t) for t in ALL_TABLES})
+
+
+# Colour classes, design resolution, retention --------------------------------
+
+def color_classify(spark: SparkSession, base: str) -> DataFrame:
+    return color_class.color_classify(_snap(spark, base)["erp_style_color"])
+
+
+def color_class_seed(spark: SparkSession, base: str) -> DataFrame:
+    empty = spark.createDataFrame([], color_class.COLOR_CLASS_SCHEMA)
+    return color_class.color_class_seed(_snap(spark, base)["erp_style_color"], empty, overlay.DEFAULT_AS_OF)
+
+
+def design_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Resolve every logo in use: each slot's (store, design reference of its
+    logo code, colour scheme) against the design index."""
+    a = _snap(spark, base)["logo_assignment"]
+    requests = a.select("fdm4_store", overlay_batch.logo_ref(F.col("logo_code")).alias("design_ref"),
+                        "color_scheme_id").distinct()
+    return overlay_batch.design_candidates(requests, overlay_batch.design_index(a))
+
+
+def retention_prune(spark: SparkSession, base: str) -> DataFrame:
+    s = _snap(spark, base)
+    return retention.retention_prune({t: s[t] for t in ("sync_run", "content_event", "logo_assignment")})
