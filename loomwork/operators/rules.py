@@ -178,6 +178,103 @@ def rule_price(folded: Column) -> Column:
     return F.when(F.size(folded["ids"]) > 0, F.round(folded["v"], 4).cast(PRICE))
 
 
+def _const_matches(r: dict, store: Column, tier: Column, style: Column, brand: Column, category: Column) -> Column:
+    """``rule_matches`` specialised to one known rule: only non-empty lists
+    produce a test, so most rules reduce to one or two comparisons."""
+    def lst(name):
+        return [v for v in (r[name] or [])]
+
+    cond = F.lit(True)
+    stores, tiers = lst("stores"), lst("store_tiers")
+    if stores or tiers:
+        scope = F.lit(False)
+        if stores:
+            scope = scope | store.isin(*stores)
+        if tiers:
+            scope = scope | tier.isin(*tiers)
+        cond = cond & scope
+    style_key = norm_key(style)
+    for name, value in (("styles", style_key), ("brands", brand), ("categories", category)):
+        if lst(name):
+            cond = cond & value.isin(*lst(name))
+    for name, value in (("excl_stores", store), ("excl_styles", style_key), ("excl_brands", brand),
+                        ("excl_categories", category)):
+        if lst(name):
+            cond = cond & ~value.isin(*lst(name))
+    return cond
+
+
+def _const_level(levels: Column, key) -> Column:
+    if key == "base" or key in LEVEL_KEYS:
+        return levels[key].cast(ACC)
+    return F.lit(None).cast(ACC)
+
+
+def _const_effect(r: dict, v: Column, levels: Column, cost: Column) -> Column:
+    basis, value, et = r["basis"], r["effect_value"], r["effect_type"]
+    start = v if basis is None or basis == "current" else _const_level(levels, basis)
+    val = None if value is None else F.lit(str(Decimal(value))).cast(PRICE)
+    if et == "percent" and val is not None:
+        factor = F.lit(str(Decimal(1) + Decimal(value) / Decimal(100))).cast("decimal(14,8)")
+        return (start * factor).cast(ACC)
+    if et == "flat" and val is not None:
+        return (start + val).cast(ACC)
+    if et == "set_price":
+        return F.lit(None).cast(ACC) if val is None else val.cast(ACC)
+    if et == "price_level":
+        return _const_level(levels, r["price_level_key"])
+    if et == "margin_over_cost" and val is not None:
+        return F.when(cost > 0, (cost * val).cast(ACC))
+    return F.lit(None).cast(ACC)
+
+
+def _const_bounds(r: dict, v: Column, levels: Column) -> Column:
+    zero = F.lit(0).cast(ACC)
+    offsets = {"99": "0.01", "95": "0.05", "00": "0.00"}
+    if r["rounding"] in offsets:
+        v = F.greatest(F.round(v, 0) - F.lit(Decimal(offsets[r["rounding"]])), zero).cast(ACC)
+    caps = [v]
+    if r["ceiling_price"] is not None:
+        caps.append(F.lit(str(Decimal(r["ceiling_price"]))).cast(ACC))
+    if r["cap_at_msrp"]:
+        caps.append(levels["msrp"].cast(ACC))
+    if len(caps) > 1:
+        v = F.least(*caps)
+    lows = [v, zero]
+    if r["floor_price"] is not None:
+        lows.insert(1, F.lit(str(Decimal(r["floor_price"]))).cast(ACC))
+    return F.greatest(*lows).cast(ACC)
+
+
+def fold_columns(df: DataFrame, rules: RuleSet, store: str = "fdm4_store", tier: str = "tier_name",
+                 style: str = "style_code", brand: str = "brand", category: str = "category",
+                 base: str = "price", levels: str = "levels", cost: str = "cost", prefix: str = "_rf") -> DataFrame:
+    """Fold the rules into columns ``{prefix}_v``, ``{prefix}_stop``,
+    ``{prefix}_ids`` with one projection pair per rule.
+
+    Each rule is known on the driver, so its targeting, effect and bounds are
+    compiled to constant-specialised expressions that whole-stage codegen
+    fuses into one loop; every intermediate is its own column, so no
+    expression is ever duplicated down the chain.
+    """
+    v, stop, ids, res = f"{prefix}_v", f"{prefix}_stop", f"{prefix}_ids", f"{prefix}_res"
+    out = df.withColumn(v, F.col(base).cast(ACC)).withColumn(stop, F.lit(False)) \
+            .withColumn(ids, F.array().cast("array<bigint>"))
+    lv, cst = F.col(levels), F.col(cost)
+    for r in rules.rules:
+        match = _const_matches(r, F.col(store), F.col(tier), F.col(style), F.col(brand), F.col(category))
+        out = out.withColumn(res, F.when(~F.col(stop) & match, _const_effect(r, F.col(v), lv, cst)))
+        applies = F.col(res).isNotNull()
+        out = out.select(
+            *[c for c in out.columns if c not in (v, stop, ids, res)],
+            F.when(applies, _const_bounds(r, F.col(res), lv)).otherwise(F.col(v)).alias(v),
+            (F.col(stop) | (applies & F.lit(not r["stackable"]))).alias(stop),
+            F.when(applies, F.concat(F.col(ids), F.array(F.lit(int(r["rule_id"])).cast("bigint"))))
+            .otherwise(F.col(ids)).alias(ids))
+    return out.withColumn(f"{prefix}_price", F.when(F.col(base).isNotNull() & (F.size(ids) > 0),
+                                                    F.round(F.col(v), 4).cast(PRICE)))
+
+
 def any_rule_matches(rules: RuleSet, store, tier, style, brand, category) -> Column:
     """True when at least one rule's targeting matches (effects not checked)."""
     if not rules.rules:
@@ -199,19 +296,13 @@ def _fold_cols(rules: RuleSet) -> Column:
 
 
 def apply_price_rules(desired: DataFrame, store_tier: DataFrame, rules: RuleSet) -> DataFrame:
-    """Priced rows with ``base_price`` (pre-rule), rule ``price`` and the ids applied.
-
-    Rows no rule can target skip the fold entirely.
-    """
+    """Priced rows with ``base_price`` (pre-rule), ``rule_price`` and the ids applied."""
     rows = priced_rows(desired, store_tier)
-    hit = any_rule_matches(rules, F.col("fdm4_store"), F.col("tier_name"), F.col("style_code"),
-                           F.col("brand"), F.col("category"))
-    out = rows.withColumn("_f", F.when(hit, _fold_cols(rules)))
-    return out.select(
-        "*", F.col("price").alias("base_price"),
-        F.coalesce(rule_price(F.col("_f")), F.col("price")).alias("rule_price"),
-        F.coalesce(F.col("_f.ids"), F.array().cast("array<bigint>")).alias("applied_rule_ids"),
-    ).drop("_f")
+    folded = fold_columns(rows, rules)
+    return folded.select(
+        *rows.columns, F.col("price").alias("base_price"),
+        F.coalesce(F.col("_rf_price"), F.col("price")).alias("rule_price"),
+        F.col("_rf_ids").alias("applied_rule_ids"))
 
 
 def priced_with_rules(desired: DataFrame, store_tier: DataFrame, rules: RuleSet) -> DataFrame:
@@ -268,11 +359,11 @@ def price_rule_preview(desired: DataFrame, store_tier: DataFrame, price_rule: Da
     targeted = rows.where(F.coalesce(rule_matches(lit_rule, F.col("fdm4_store"), F.col("tier_name"),
                                                   F.col("style_code"), F.col("brand"), F.col("category")),
                                      F.lit(False)))
-    folded = targeted.select("*", _fold_cols(current_rules).alias("_cur"), _fold_cols(draft_rules).alias("_new"))
+    folded = fold_columns(fold_columns(targeted, current_rules, prefix="_cur"), draft_rules, prefix="_new")
     out = folded.select(
         "fdm4_store", "catalog_id", "sku", F.col("price").alias("base_price"),
-        F.coalesce(rule_price(F.col("_cur")), F.col("price")).alias("current_price"),
-        F.coalesce(rule_price(F.col("_new")), F.col("price")).alias("new_price"),
+        F.coalesce(F.col("_cur_price"), F.col("price")).alias("current_price"),
+        F.coalesce(F.col("_new_price"), F.col("price")).alias("new_price"),
         F.col("levels.msrp").alias("msrp"))
     return out.select(
         "fdm4_store", "catalog_id", "sku", "base_price", "current_price", "new_price",
