@@ -9,7 +9,7 @@ FROM (
   FROM (
     SELECT cl.fdm4_store, cl.catalog_id, it.upc_code AS sku, it.item_number, it.style_code, it.color_code,
            it.color, it.size_code, it.stock, it.active, it.brand, it.category, it.cost, it.retail, it.sale,
-           it.base, it.corp1, it.corp2, it.corp3, it.wholesale, it.employee, it.msrp,
+           it.base, it.corp1, it.corp2, it.corp3, it.wholesale, it.employee, it.msrp, it.has_levels,
            coalesce(cl.cp, cl.pp, 0) AS c0,
            CAST(CASE t.level_key WHEN 'corp1' THEN it.corp1 WHEN 'corp2' THEN it.corp2 WHEN 'corp3' THEN it.corp3
                 WHEN 'wholesale' THEN it.wholesale WHEN 'employee' THEN it.employee END AS DECIMAL(12,4)) AS lvl

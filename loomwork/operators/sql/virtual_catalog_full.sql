@@ -3,10 +3,12 @@ WITH sellable AS (
   SELECT * FROM ({{enriched_items}}) i
   WHERE trim(web_active, ' ') = 'True' AND retail IS NOT NULL AND retail > 0
 ), per_upc AS (
-  SELECT * EXCLUDE (rn) FROM (
+  SELECT * EXCLUDE (rn, has_levels) FROM (
     SELECT *, row_number() OVER (PARTITION BY upc_code ORDER BY retail, color_code, size_code, item_number,
-              base NULLS FIRST, corp1 NULLS FIRST, corp2 NULLS FIRST, corp3 NULLS FIRST,
-              wholesale NULLS FIRST, employee NULLS FIRST, msrp NULLS FIRST) AS rn
+                     style_code NULLS FIRST, color NULLS FIRST, stock NULLS FIRST,
+                     active NULLS FIRST, brand NULLS FIRST, category NULLS FIRST, cost NULLS FIRST, has_levels,
+                     base NULLS FIRST, corp1 NULLS FIRST, corp2 NULLS FIRST, corp3 NULLS FIRST,
+                     wholesale NULLS FIRST, employee NULLS FIRST, msrp NULLS FIRST) AS rn
     FROM sellable) x WHERE rn = 1
 )
 SELECT 'S_009999' AS fdm4_store, 'S_009999_main' AS catalog_id, a.style_code AS sku, 'parent' AS kind,
