@@ -254,23 +254,24 @@ def fold_columns(df: DataFrame, rules: RuleSet, store: str = "fdm4_store", tier:
 
     Each rule is known on the driver, so its targeting, effect and bounds are
     compiled to constant-specialised expressions that whole-stage codegen
-    fuses into one loop; every intermediate is its own column, so no
-    expression is ever duplicated down the chain.
+    fuses into one loop. The running value, stop flag and ids are columns
+    re-bound by one projection per rule, so expressions never nest across
+    rules; inside a rule the effect appears a few times, which codegen's
+    subexpression elimination evaluates once.
     """
-    v, stop, ids, res = f"{prefix}_v", f"{prefix}_stop", f"{prefix}_ids", f"{prefix}_res"
-    out = df.withColumn(v, F.col(base).cast(ACC)).withColumn(stop, F.lit(False)) \
-            .withColumn(ids, F.array().cast("array<bigint>"))
+    v, stop, ids = f"{prefix}_v", f"{prefix}_stop", f"{prefix}_ids"
+    out = df.withColumns({v: F.col(base).cast(ACC), stop: F.lit(False), ids: F.array().cast("array<bigint>")})
     lv, cst = F.col(levels), F.col(cost)
     for r in rules.rules:
         match = _const_matches(r, F.col(store), F.col(tier), F.col(style), F.col(brand), F.col(category))
-        out = out.withColumn(res, F.when(~F.col(stop) & match, _const_effect(r, F.col(v), lv, cst)))
-        applies = F.col(res).isNotNull()
-        out = out.select(
-            *[c for c in out.columns if c not in (v, stop, ids, res)],
-            F.when(applies, _const_bounds(r, F.col(res), lv)).otherwise(F.col(v)).alias(v),
-            (F.col(stop) | (applies & F.lit(not r["stackable"]))).alias(stop),
-            F.when(applies, F.concat(F.col(ids), F.array(F.lit(int(r["rule_id"])).cast("bigint"))))
-            .otherwise(F.col(ids)).alias(ids))
+        res = F.when(~F.col(stop) & match, _const_effect(r, F.col(v), lv, cst))
+        applies = res.isNotNull()
+        out = out.withColumns({
+            v: F.when(applies, _const_bounds(r, res, lv)).otherwise(F.col(v)),
+            stop: F.col(stop) | (applies & F.lit(not r["stackable"])),
+            ids: F.when(applies, F.concat(F.col(ids), F.array(F.lit(int(r["rule_id"])).cast("bigint"))))
+                  .otherwise(F.col(ids)),
+        })
     return out.withColumn(f"{prefix}_price", F.when(F.col(base).isNotNull() & (F.size(ids) > 0),
                                                     F.round(F.col(v), 4).cast(PRICE)))
 
