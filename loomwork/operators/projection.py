@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomwork.functions.sizing import bounded_broadcast
@@ -75,13 +75,13 @@ def project_parents(snap: Snapshot, virtual_stores: Sequence[VirtualStore] = DEF
     """
     attrs = attrs if attrs is not None else style_attrs(snap["erp_style"], snap["erp_mill"])
     src = storefront_details(snap["catalog_detail"], virtual_stores)
-    best = (src.groupBy(F.col("site_id").alias("fdm4_store"), "catalog_id",
-                        F.col("product_id").alias("sku"))
-            .agg(F.min(F.struct("detail_value", product_price(F.col("doc")).alias("price"))).alias("w")))
+    w = Window.partitionBy("site_id", "catalog_id", "product_id").orderBy("detail_value")
+    best = (src.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+            .select(F.col("site_id").alias("fdm4_store"), "catalog_id", F.col("product_id").alias("sku"),
+                    product_price(F.col("doc")).cast(PRICE).alias("price")))
     return (best.join(attrs, best["sku"] == attrs["style_code"], "inner")
             .select("fdm4_store", "catalog_id", "sku", F.lit("parent").alias("kind"),
-                    attrs["style_code"], "name", "status", "brand", "category",
-                    F.col("w.price").cast(PRICE).alias("price")))
+                    attrs["style_code"], "name", "status", "brand", "category", "price"))
 
 
 def enriched_items(snap: Snapshot, stock: DataFrame | None = None) -> DataFrame:
@@ -139,14 +139,19 @@ def resolve_price(cp: Column, pp: Column, level: Column, retail: Column, sale: C
 
 def _pick_cheapest(df: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
     """Keep one row per key: lowest pre-sale price (nulls last), then colour,
-    size and item number. A single aggregate (min over a struct whose leading
-    fields are the sort order) with map-side combine, no sort."""
-    order = [F.col("pre_price").isNull().alias("o_null"), F.col("pre_price").alias("o_price"),
-             F.col("color_code").alias("o_color"), F.col("size_code").alias("o_size"),
-             F.col("item_number").alias("o_item")]
-    rest = [F.col(c).alias(c) for c in payload]
-    agg = df.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("w"))
-    return agg.select(*keys, *[F.col(f"w.{c}").alias(c) for c in payload])
+    size and item number; remaining ties by the other columns (nulls first),
+    so the pick is deterministic.
+
+    A key has only a handful of candidates (duplicate colour entries, extra
+    price-list rows), so a row_number window — one sort after the shuffle —
+    beats a min over a struct, which Spark can only run as a sort-based
+    aggregate with an extra map-side sort.
+    """
+    order = [F.col("pre_price").asc_nulls_last(), F.col("color_code").asc_nulls_first(),
+             F.col("size_code").asc_nulls_first(), F.col("item_number").asc_nulls_first()]
+    order += [F.col(c).asc_nulls_first() for c in payload if c not in ("item_number", "color_code", "size_code")]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*keys, *payload)
 
 
 def project_variations(snap: Snapshot, virtual_stores: Sequence[VirtualStore] = DEFAULT_VIRTUAL_STORES,
@@ -286,7 +291,6 @@ def store_catalog_summary(desired: DataFrame, virtual_stores: Iterable[VirtualSt
         missing = virtual.join(counts, ["fdm4_store", "catalog_id"], "left_anti") \
                          .select("fdm4_store", "catalog_id", F.lit(0).cast("bigint").alias("products"))
         counts = counts.unionByName(missing)
-    from pyspark.sql import Window
     rank = F.when(F.col("catalog_id").rlike(CLONE_CATALOG), 1).otherwise(0)
     w = Window.partitionBy("fdm4_store").orderBy(F.col("clone_rank").asc(), F.col("products").desc(),
                                                  F.col("catalog_id").asc())
