@@ -166,3 +166,19 @@ def test_colour_words(spark):
     assert got[0] == ("dark", 0.88) and got[1] == ("light", 0.85) and got[2] == ("light", 0.9)
     assert got[3] == ("dark", 0.85) and got[4] == ("light", 0.85) and got[5] == ("dark", 0.4)
     assert got[6] == ("dark", 0.55) and got[7] == ("dark", 0.4)
+
+
+def test_ndjson_line_numbers_across_splits(spark, tmp_path):
+    from loomwork.operators import overlay_batch
+    folder = tmp_path / "ndjson"
+    folder.mkdir()
+    for name in ("a", "b"):
+        (folder / f"{name}.ndjson").write_text("".join(f'{{"file": "{name}", "n": {i}}}\n' for i in range(1, 1501)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        df = overlay_batch.read_ndjson(spark, str(folder))
+        assert df.rdd.getNumPartitions() > 4
+        bad = df.where(F.get_json_object("line", "$.n").cast("long") != F.col("line_number")).count()
+        assert df.count() == 3000 and bad == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
