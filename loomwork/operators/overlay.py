@@ -255,21 +255,26 @@ def style_set_active(assignment: DataFrame, commands: DataFrame, actor: str, as_
     key2 = ["fdm4_store", "product_style"]
     cmds = bounded_broadcast(commands.select(*key2, F.col("active").alias("cmd_active")).distinct())
     groups = _option_rows(assignment).select(*GROUP, "has_primary")
-    j = assignment.join(cmds, key2, "left").join(groups, GROUP, "left")
-    off = ~F.col("cmd_active") & F.col("active")
-    on_primary = F.col("cmd_active") & ~F.col("active") & (F.col("position") == 1)
-    on_comp = F.col("cmd_active") & ~F.col("active") & (F.col("position") > 1)
-    on_comp_ok = on_comp & (F.col("has_primary") == 1)
-    skipped = on_comp & (F.coalesce(F.col("has_primary"), F.lit(0)) == 0)
-    change = F.coalesce(off | on_primary | on_comp_ok, F.lit(False))
-    j = j.withColumn("_chg", change).withColumn("_skip", F.coalesce(skipped, F.lit(False)))
-    new = _touch(actor, as_of, F.col("_chg"), j, ~F.col("active"))
-    counts = (j.where(F.col("cmd_active").isNotNull())
-              .groupBy(*key2, F.col("cmd_active").alias("active"))
+
+    def decide(j):
+        off = ~F.col("cmd_active") & F.col("active")
+        on_primary = F.col("cmd_active") & ~F.col("active") & (F.col("position") == 1)
+        on_comp = F.col("cmd_active") & ~F.col("active") & (F.col("position") > 1)
+        change = F.coalesce(off | on_primary | (on_comp & (F.col("has_primary") == 1)), F.lit(False))
+        skipped = F.coalesce(on_comp & (F.coalesce(F.col("has_primary"), F.lit(0)) == 0), F.lit(False))
+        return j.withColumn("_chg", change).withColumn("_skip", skipped)
+
+    # Counts: every command judged on the current table.
+    judged = decide(assignment.join(cmds, key2).join(groups, GROUP, "left"))
+    counts = (judged.groupBy(*key2, F.col("cmd_active").alias("active"))
               .agg(F.count(F.when(F.col("_chg"), 1)).alias("changed"), F.count(F.when(F.col("_skip"), 1)).alias("skipped")))
     result = commands.select(*key2, "active").distinct().join(counts, key2 + ["active"], "left").select(
         *key2, "active", F.coalesce("changed", F.lit(0)).cast("bigint").alias("changed"),
         F.coalesce("skipped", F.lit(0)).cast("bigint").alias("skipped"))
+    # New table: one command per style; switching off wins over switching on.
+    resolved = cmds.groupBy(*key2).agg(F.min(F.col("cmd_active").cast("int")).cast("boolean").alias("cmd_active"))
+    applied = decide(assignment.join(resolved, key2, "left").join(groups, GROUP, "left"))
+    new = _touch(actor, as_of, F.col("_chg"), applied, ~F.col("active"))
     return new.select(*assignment.columns), result
 
 

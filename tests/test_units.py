@@ -182,3 +182,29 @@ def test_ndjson_line_numbers_across_splits(spark, tmp_path):
         assert df.count() == 3000 and bad == 0
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def _slots(spark, rows):
+    schema = ("fdm4_store string, product_style string, garment_color_code string, design_id string, "
+              "logo_code string, color_scheme_id string, location string, background string, image_url string, "
+              "updated_by string, name_override string, catalog_id string, option_row int, position smallint, "
+              "optional boolean, cost_override decimal(12,2), sort_order int, active boolean, updated_at timestamp")
+    full = [(s, st, c, "D1", "D1", "", "Front", "", "", "seed", None, None, o, p, False, None, 0, act,
+             dt.datetime(2026, 6, 1)) for s, st, c, o, p, act in rows]
+    return spark.createDataFrame(full, schema)
+
+
+def test_style_switch_rules(spark):
+    a = _slots(spark, [("S", "A", "01", 1, 1, False), ("S", "A", "01", 1, 2, False),   # primary + companion
+                       ("S", "A", "01", 2, 2, False),                                 # companion, no primary
+                       ("S", "B", "01", 1, 1, True)])
+    cmds = spark.createDataFrame([("S", "A", True), ("S", "B", False), ("S", "B", True)],
+                                 "fdm4_store string, product_style string, active boolean")
+    new, counts = overlay.style_set_active(a, cmds, "tester")
+    got = {(r["product_style"], r["active"]): (r["changed"], r["skipped"]) for r in counts.collect()}
+    assert got[("A", True)] == (2, 1)
+    assert got[("B", False)] == (1, 0)
+    rows = {(r["product_style"], r["option_row"], r["position"]): r["active"] for r in new.collect()}
+    assert len(rows) == 4 == new.count()
+    assert rows[("A", 1, 1)] and rows[("A", 1, 2)] and not rows[("A", 2, 2)]
+    assert rows[("B", 1, 1)] is False   # switching off wins over switching on
