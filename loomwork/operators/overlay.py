@@ -300,6 +300,13 @@ def _write_targets(assignment: DataFrame, targets: DataFrame, overwrite: bool, a
     outcome = (F.when((F.col("position") > 1) & ~primary_active, "skipped")
                .when(~F.col("_write_base"), "kept").otherwise("written"))
     t = t.withColumn("outcome", outcome)
+    # Several sources may aim at the same slot in one job: the first source
+    # (by its own key) writes, the others count as skipped.
+    tie = [F.col(c) for c in ("src_color", "from_style") if c in t.columns] + [F.col(c) for c in VALUE_COLUMNS]
+    w = Window.partitionBy(*KEY).orderBy(*[c.asc_nulls_first() for c in tie])
+    t = (t.withColumn("_wr", F.when(F.col("outcome") == "written", F.row_number().over(w)))
+         .withColumn("outcome", F.when(F.col("_wr") > 1, F.lit("skipped")).otherwise(F.col("outcome")))
+         .drop("_wr"))
     writes = (t.where(F.col("outcome") == "written").select(*assignment.columns)
               .withColumn("updated_by", F.lit(actor)).withColumn("updated_at", _ts(as_of)))
     new = assignment.join(writes.select(*KEY), KEY, "left_anti").unionByName(writes)
