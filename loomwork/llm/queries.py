@@ -6,10 +6,11 @@ settings over its whole table and returns a compact digest of the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.llm import quality_rules, simhash, source_mixing
+from loomwork.llm import embedding_dedup, license_scan, personal_data, quality_rules, secret_scan, simhash, source_mixing, warc_bundles
+from loomwork.session import scratch_path
 from loomwork.tables import read_table
 
 
@@ -19,6 +20,53 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return report.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate component of every vector."""
+    found = embedding_dedup.linked_vectors(read_table(spark, folder, "embeddings"))
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"),
+                        F.coalesce(F.col("vec_id") == F.col("component"), F.lit(False)).alias("kept"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, read the bundles back and list their records."""
+    bundles = scratch_path(spark, "warc")
+    index = warc_bundles.write_bundles(warc_bundles.with_revisits(read_table(spark, folder, "pages")), bundles)
+    records = warc_bundles.read_records(index, bundles)
+    return records.select(F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _digest(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _count(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets found in every document, with a digest of the general shapes."""
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.BASE))
+    return found.select("doc_id", *[_count("secrets", k) for k in secret_scan.BASE],
+                        F.sha2(_digest(base), 256).alias("base_sha256"), _digest(F.col("secrets")).alias("spans"))
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document, with a digest of the kinds that format decides."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: s["kind"].isin(*personal_data.BASE))
+    return found.select("doc_id", *[_count("spans", k) for k in personal_data.BASE],
+                        F.sha2(_digest(base), 256).alias("base_sha256"), _digest(F.col("spans")).alias("spans"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    found = license_scan.find_licences(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", F.col("n_places").alias("n_base"), "first_word", "last_word",
+                        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
