@@ -6,10 +6,12 @@ settings over its whole table and returns a compact digest of the result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.llm import embedding_dedup, license_scan, personal_data, quality_rules, secret_scan, simhash, source_mixing, warc_bundles
+from loomwork.llm import embedding_dedup, license_scan, packing, personal_data, quality_rules, secret_scan, simhash, source_mixing, warc_bundles
 from loomwork.session import scratch_path
 from loomwork.tables import read_table
 
@@ -20,6 +22,17 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return report.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
+def _tokenizer() -> str:
+    """The tokenizer file, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document lies in the packed training windows."""
+    pieces = packing.packed_sequences(read_table(spark, folder, "documents"), _tokenizer())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate component of every vector."""
     found = embedding_dedup.linked_vectors(read_table(spark, folder, "embeddings"))
