@@ -2,65 +2,63 @@
 
 White space separates words for the tokenizers used here, so a text's ids are
 those of its words in order. Most words of a corpus were seen before; only new
-ones reach the tokenizer.
+ones are encoded.
 """
 
 from __future__ import annotations
 
 import os
+import string
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Words kept by a process, some 200 bytes each; beyond it, the cache starts anew.
-MOST_WORDS = 700_000
-_MARKS = b".,;:!?"
+MOST_WORDS = 1_000_000
+_MARKS = string.punctuation.encode()
+# Byte-level vocabularies write each byte as a printable character: itself, or
+# for the 68 that are not printable, the characters from 256 on, in order.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARS = {b: 256 + k for k, b in enumerate(sorted({*range(256)} - _PRINTED))}
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer that lower-cases and drops white space."""
+class WordEncoder(dict):
+    """Words in UTF-8 with their ids as little-endian unsigned 32-bit numbers.
+
+    For tokenizers that lower-case, drop white space and part letters from
+    other characters. A word that is missing is encoded when it is asked for.
+    """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one process per core
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        self.known: dict[bytes, bytes] = {}
+        self.merge = self.tokenizer.model.tokenize
 
-    def _learn(self, words: set[bytes]) -> None:
-        """Add words to the cache: plain ones straight from the merge model."""
-        if len(self.known) + len(words) > MOST_WORDS:
-            self.known.clear()
-        other, marked = [], []
-        for w in words:
-            if w in self.known:
-                continue
-            core = w.rstrip(_MARKS)
-            if core.isalpha() and core.isascii():
-                if core not in self.known:
-                    self.known[core] = np.array([t.id for t in self.model.tokenize(core.decode())], "<u4").tobytes()
-                if core != w:  # letters and the marks after them are encoded apart
-                    marked.append((w, core, w[len(core):]))
-                    if w[len(core):] not in words and w[len(core):] not in self.known:
-                        other.append(w[len(core):])
+    def __missing__(self, word: bytes) -> bytes:
+        core = word.rstrip(_MARKS)
+        letters = core.decode().lower()
+        if letters.isalpha() and max(letters) < "\u0300":  # Latin letters, which need no normalising
+            if core != word:
+                ids = self[core] + self[word[len(core):]]
             else:
-                other.append(w)
-        for w, e in zip(other, self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)):
-            self.known[w] = np.array(e.ids, "<u4").tobytes()
-        for w, core, marks in marked:
-            self.known[w] = self.known[core] + self.known[marks]
+                printed = letters.encode().decode("latin-1").translate(_BYTE_CHARS)
+                ids = np.array([t.id for t in self.merge(printed)], "<u4").tobytes()
+        else:
+            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers."""
-        # Names of special tokens are matched before lower-casing.
-        split = [(t if "<|" in t else t.encode().lower().decode()).encode().split() for t in texts]
-        new = set().union(*split) - self.known.keys()
-        if new:
-            self._learn(new)
-            if not all(w in self.known for words in split for w in words):  # the cache started anew
-                self._learn(set().union(*split))
-        get = self.known.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+        """The ids of each text."""
+        found, get = [], self.__getitem__
+        for text in texts:
+            if len(self) > MOST_WORDS:
+                self.clear()
+            raw = text.encode()
+            # Names of special tokens are matched before lower-casing.
+            found.append(b"".join(map(get, (raw if b"<|" in raw else raw.lower()).split())))
+        return found
 
 
 @lru_cache(maxsize=2)
