@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.llm import embedding_dedup, license_scan, packing, personal_data, quality_rules, secret_scan, simhash, source_mixing, warc_bundles
+from loomwork.llm import embedding_dedup, license_scan, lm_scoring, packing, personal_data, quality_rules, secret_scan, simhash, source_mixing, warc_bundles
 from loomwork.session import scratch_path
 from loomwork.tables import read_table
 
@@ -33,6 +33,12 @@ def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Unigram and attention-model scores of every document."""
+    scored = lm_scoring.score_texts(read_table(spark, folder, "documents"), _tokenizer())
+    return scored.withColumnRenamed("unigram_score", "base_score")
+
+
 def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate component of every vector."""
     found = embedding_dedup.linked_vectors(read_table(spark, folder, "embeddings"))

@@ -49,16 +49,17 @@ class WordEncoder(dict):
         self[word] = ids
         return ids
 
+    def join(self, words: list[bytes]) -> bytes:
+        """The ids of words in order."""
+        if len(self) > MOST_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, words))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        found, get = [], self.__getitem__
-        for text in texts:
-            if len(self) > MOST_WORDS:
-                self.clear()
-            raw = text.encode()
-            # Names of special tokens are matched before lower-casing.
-            found.append(b"".join(map(get, (raw if b"<|" in raw else raw.lower()).split())))
-        return found
+        raw = [t.encode() for t in texts]
+        # Names of special tokens are matched before lower-casing.
+        return [self.join((t if b"<|" in t else t.lower()).split()) for t in raw]
 
 
 @lru_cache(maxsize=2)
