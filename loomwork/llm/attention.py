@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-WIDTH, CONTEXT, OVERLAP, CLASSES = 16, 32, 8, 64
+WIDTH, CONTEXT, OVERLAP, CLASSES = 16, 32, 8, 32
 MATRICES = ("query", "key", "value", "mix")
 
 
@@ -46,7 +46,7 @@ def _attend(model: dict, ids: np.ndarray):
     x = model["ids"][ids] + model["places"]
     flat = x.reshape(-1, WIDTH)
     q, k, v = ((flat @ model[m]).reshape(x.shape) for m in MATRICES[:3])
-    weights = q @ k.transpose(0, 2, 1)
+    weights = q @ np.ascontiguousarray(k.transpose(0, 2, 1))  # small products are faster on whole rows
     weights *= WIDTH ** -0.5
     np.clip(weights, -40, 40, out=weights)  # keeps the exponential finite
     np.exp(weights, out=weights)
@@ -58,7 +58,7 @@ def _attend(model: dict, ids: np.ndarray):
 
 def _class_odds(model: dict, hidden: np.ndarray) -> np.ndarray:
     odds = hidden @ model["out"] + model["bias"]
-    odds -= odds.max(axis=1, keepdims=True)
+    np.clip(odds, -60, 60, out=odds)
     np.exp(odds, out=odds)
     return odds
 

@@ -20,7 +20,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     executor costs a reread of one file split, not a recomputation.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -15,7 +15,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words kept by a process, some 200 bytes each; beyond it, the cache starts anew.
-MOST_WORDS = 400_000
+MOST_WORDS = 600_000
 _MARKS = string.punctuation.encode()
 # Byte-level vocabularies write each byte as a printable character: itself, or
 # for the 68 that are not printable, the characters from 256 on, in order.
