@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loomwork.llm.common import staged, words
 
 #: Documents that one window task ranks; larger sources are ranked in several.
-RANKED_TOGETHER = 50_000
+RANKED_TOGETHER = 5_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
