@@ -64,3 +64,14 @@ def signed_or_zero(c, dtype: str = QUANTITY) -> Column:
 def norm_key(c) -> Column:
     """Upper-cased, space-trimmed key used to match codes typed by people."""
     return F.upper(strip(c))
+
+
+def is_json(c) -> Column:
+    """True when the text is exactly one JSON value; null text is not.
+
+    Parsing alone accepts text after the value, so the value must also be one
+    element when put into an array. Repeated keys are valid JSON; sessions
+    need ``spark.sql.variant.allowDuplicateKeys`` for that.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), col(c), F.lit(",0]"))) == 2
+    return F.coalesce(F.try_parse_json(col(c)).isNotNull() & alone, F.lit(False))

@@ -1,4 +1,4 @@
-"""Garment colour classes: keyword classification and idempotent seeding."""
+"""Garment colour classes: what a name says, and keeping the class table current."""
 
 from __future__ import annotations
 
@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from loomwork.functions.colors import REVIEW_BELOW, classify
 from loomwork.functions.text import blank_to_null
 
-COLOR_CLASS_SCHEMA = ("color_code string, color_name string, light_dark string, source string, "
-                      "confidence double, updated_by string, updated_at timestamp")
-
 
 def color_classify(style_color: DataFrame) -> DataFrame:
     """Every distinct garment colour name with its class and confidence."""
@@ -23,27 +20,23 @@ def color_classify(style_color: DataFrame) -> DataFrame:
                         (c["confidence"] < REVIEW_BELOW).alias("needs_review"))
 
 
-def color_class_seed(style_color: DataFrame, existing: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """New colour-class table: unseen codes inserted as 'ai'; an 'ai' row whose
-    name changed becomes 'both' with no confidence, for review; 'manual'
-    rows are never touched. ``action`` says what happened to each code."""
-    names = (style_color.where(blank_to_null("color_code").isNotNull() & blank_to_null("description").isNotNull())
-             .groupBy(F.trim("color_code").alias("color_code")).agg(F.max(F.trim("description")).alias("new_name")))
-    c = classify(F.col("new_name"))
-    ex = existing.select(*[F.col(x).alias(f"e_{x}") for x in existing.columns])
-    j = names.join(ex, names["color_code"] == ex["e_color_code"], "full_outer")
-    ts = F.lit(as_of).cast("timestamp")
-    is_new = F.col("e_color_code").isNull()
-    renamed = (F.col("e_source") == "ai") & F.col("new_name").isNotNull() & \
-        ~F.col("e_color_name").eqNullSafe(F.col("new_name"))
-    action = F.when(is_new, "inserted").when(renamed, "flagged").otherwise("unchanged")
-    return j.select(
-        F.coalesce("color_code", "e_color_code").alias("color_code"),
-        F.when(is_new | renamed, F.col("new_name")).otherwise(F.col("e_color_name")).alias("color_name"),
-        F.when(is_new, c["light_dark"]).when(renamed, F.lit("both")).otherwise(F.col("e_light_dark")).alias("light_dark"),
-        F.when(is_new, F.lit("ai")).otherwise(F.col("e_source")).alias("source"),
-        F.when(is_new, c["confidence"]).when(renamed, F.lit(None).cast("double"))
-        .otherwise(F.col("e_confidence")).alias("confidence"),
-        F.when(is_new, F.lit("seed")).when(renamed, F.lit("seed:review")).otherwise(F.col("e_updated_by")).alias("updated_by"),
-        F.when(is_new | renamed, ts).otherwise(F.col("e_updated_at")).alias("updated_at"),
-        action.alias("action"))
+def color_class_seed(style_color: DataFrame, classes: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The class table after a refresh, with what happened to each colour code.
+
+    A code's current name is its most frequent one. Classes set by hand, and
+    codes without a name, stay as they are (``kept``). Others follow the
+    current name: new codes are ``added``, and a stored class whose name or
+    class is outdated is ``refreshed``.
+    """
+    named = (style_color.select(blank_to_null("color_code").alias("color_code"), blank_to_null("description").alias("name"))
+             .where("color_code is not null and name is not null")
+             .groupBy("color_code").agg(F.mode("name", True).alias("name")))
+    now = named.withColumn("now", classify(F.col("name")))
+    both = now.join(classes.withColumn("stored", F.lit(True)), "color_code", "full_outer")
+    same = F.col("color_name").eqNullSafe(F.col("name")) & F.col("light_dark").eqNullSafe(F.col("now.light_dark"))
+    action = (F.when(F.col("stored").isNull(), "added")
+              .when((F.col("source") == "manual") | F.col("name").isNull() | same, "kept").otherwise("refreshed"))
+    fresh = {"color_name": F.col("name"), "light_dark": F.col("now.light_dark"), "source": F.lit("name"),
+             "confidence": F.col("now.confidence"), "updated_by": F.lit("refresh"), "updated_at": F.lit(as_of).cast("timestamp")}
+    return both.withColumn("action", action).select(
+        "color_code", *[F.when(F.col("action") == "kept", F.col(k)).otherwise(v).alias(k) for k, v in fresh.items()], "action")

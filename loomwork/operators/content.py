@@ -3,12 +3,10 @@ detection, projection onto catalog parents, media backlog and change plans."""
 
 from __future__ import annotations
 
-from typing import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomwork.functions.text import blank_to_null, norm_key, strip
+from loomwork.functions.text import blank_to_null, is_json, norm_key, strip
 
 IMAGES = "array<struct<src:string>>"
 VARIATIONS = "array<struct<sku:string,color:string,image:struct<src:string>>>"
@@ -27,12 +25,12 @@ def _non_blank(arr: Column) -> Column:
 def valid_events(events: DataFrame) -> DataFrame:
     """Events whose payload parses, keyed by (blog_id, normalised parent sku)."""
     return (events.withColumn("sku", norm_key("sku_parent"))
-            .where(F.try_parse_json("payload").isNotNull() & F.col("sku").isNotNull() & (F.col("sku") != "")))
+            .where(is_json("payload") & F.col("sku").isNotNull() & (F.col("sku") != "")))
 
 
 def quarantined_events(events: DataFrame) -> DataFrame:
     """Events whose payload is not valid JSON, with their id, for review."""
-    return events.where(F.try_parse_json("payload").isNull()).select("id", "blog_id", "sku_parent", "received_at")
+    return events.where(~is_json("payload")).select("id", "blog_id", "sku_parent", "received_at")
 
 
 def latest_from_valid(valid: DataFrame) -> DataFrame:
@@ -131,87 +129,35 @@ def media_backlog(events: DataFrame, published: DataFrame | None = None) -> Data
                                                 (F.col("n") > 1).alias("key_collision"))
 
 
-def warehouse_variants(item: DataFrame, style_color: DataFrame) -> DataFrame:
-    """One row per barcode from the item master, with its colour name."""
-    sc = style_color.select(F.col("style_code").alias("sc_style"), F.col("color_code").alias("sc_color"),
-                            F.col("description").alias("color_name"))
-    j = item.join(sc, (item["style_code"] == sc["sc_style"]) & (item["color_code"] == sc["sc_color"]), "left")
-    return (j.where(blank_to_null("upc_code").isNotNull())
-            .groupBy(norm_key("upc_code").alias("sku"))
-            .agg(F.max(norm_key("style_code")).alias("style_code"),
-                 F.max(blank_to_null("color_code")).alias("color_code"),
-                 F.max(blank_to_null("color_name")).alias("color_name"),
-                 F.max(blank_to_null("size_code")).alias("size_code"),
-                 F.max(F.coalesce(strip("active") == "True", F.lit(False))).alias("is_active"),
-                 F.max(blank_to_null("item_name")).alias("product_name")))
-
-
-def content_diff(events: DataFrame, item: DataFrame, style: DataFrame, style_color: DataFrame,
-                 remove_skus: Sequence[str] = ()) -> DataFrame:
-    """Planned content changes, one row per proposed action.
-
-    * color_fill / color_fix — a content variant whose colour code differs
-      from the item master; lane 'a' when it is only blank or zero padding.
-    * variant_create — an active item under a known content product that the
-      content system lacks.
-    * product_create (+ its variant_create rows) — an active style with no
-      content product and none of its barcodes known.
-    * variant_remove — only for an approved list of barcodes, and only when
-      the item master no longer has them.
+def content_changes(events: DataFrame, item: DataFrame) -> DataFrame:
+    """What the content system must change to agree with the item master.
+
+    Both sides are reduced to one row per barcode and compared in one outer
+    join. Returns ``change``, ``lane``, ``style_code``, ``sku`` (null for a
+    product), ``held_color`` and ``wanted_color``. Filling a blank colour is
+    safe (lane ``auto``), replacing one needs a look (``review``), and adding
+    or removing needs a decision (``decide``). Styles the content system lacks
+    altogether are one ``add_product`` each; their variants come with them.
+    Inactive items are neither added nor removed.
     """
     latest = latest_from_valid(valid_events(events))
-    doc = F.parse_json(F.col("payload"))
-    pim_var = (latest.select("blog_id", F.col("sku").alias("prod_ref"),
-                             F.explode(F.coalesce(F.try_variant_get(doc, "$.variations", VARIATIONS),
-                                                  F.array().cast(VARIATIONS))).alias("v"))
-               .select("blog_id", "prod_ref", norm_key(F.col("v.sku")).alias("frmt_ref"),
-                       blank_to_null(F.col("v.color")).alias("pim_code"))
-               .where(F.col("frmt_ref").isNotNull() & (F.col("frmt_ref") != "")))
-    pim_var = (pim_var.groupBy("frmt_ref")
-               .agg(F.min_by(F.struct("prod_ref", "pim_code"), F.struct("blog_id", "prod_ref")).alias("p"))
-               .select("frmt_ref", "p.prod_ref", "p.pim_code"))
-    products = latest.select(F.col("sku").alias("prod_ref")).distinct()
-    wh = warehouse_variants(item, style_color)
-
-    def after(*pairs):
-        return F.to_json(F.struct(*[c.alias(n) for n, c in pairs]))
-
-    fixes = (pim_var.join(wh, pim_var["frmt_ref"] == wh["sku"])
-             .where(wh["color_code"].isNotNull() & ~pim_var["pim_code"].eqNullSafe(wh["color_code"]))
-             .select(F.when(F.col("pim_code").isNull() | (F.lpad("pim_code", 4, "0") == F.col("color_code")), "a")
-                     .otherwise("b").alias("lane"),
-                     F.when(F.col("pim_code").isNull(), "color_fill").otherwise("color_fix").alias("action"),
-                     "prod_ref", "frmt_ref", wh["style_code"],
-                     after(("frmt_colorcode", F.col("pim_code"))).alias("before"),
-                     after(("frmt_colorcode", F.col("color_code")), ("frmt_colorname", F.col("color_name"))).alias("after")))
-    known_refs = pim_var.select(F.col("frmt_ref").alias("k_ref"))
-    new_vars = wh.where(F.col("is_active")).join(known_refs, wh["sku"] == known_refs["k_ref"], "left_anti")
-    creates = (new_vars.join(products, new_vars["style_code"] == products["prod_ref"])
-               .select(F.lit("b").alias("lane"), F.lit("variant_create").alias("action"), "prod_ref",
-                       F.col("sku").alias("frmt_ref"), "style_code", F.lit(None).cast("string").alias("before"),
-                       after(("frmt_colorcode", F.col("color_code")), ("frmt_colorname", F.col("color_name")),
-                             ("frmt_sizecode", F.col("size_code"))).alias("after")))
-    missing_styles = (new_vars.join(products, new_vars["style_code"] == products["prod_ref"], "left_anti"))
-    product_rows = (missing_styles.groupBy("style_code")
-                    .agg(F.max("product_name").alias("wh_name"), F.count(F.lit(1)).alias("variants"))
-                    .select(F.lit("b").alias("lane"), F.lit("product_create").alias("action"),
-                            F.col("style_code").alias("prod_ref"), F.lit(None).cast("string").alias("frmt_ref"),
-                            "style_code", F.lit(None).cast("string").alias("before"),
-                            after(("prod_title", F.coalesce("wh_name", "style_code")),
-                                  ("variants", F.col("variants"))).alias("after")))
-    product_vars = missing_styles.select(
-        F.lit("b").alias("lane"), F.lit("variant_create").alias("action"), F.col("style_code").alias("prod_ref"),
-        F.col("sku").alias("frmt_ref"), "style_code", F.lit(None).cast("string").alias("before"),
-        after(("frmt_colorcode", F.col("color_code")), ("frmt_colorname", F.col("color_name")),
-              ("frmt_sizecode", F.col("size_code"))).alias("after"))
-    out = fixes.unionByName(creates).unionByName(product_rows).unionByName(product_vars)
-    if remove_skus:
-        approved = item.sparkSession.createDataFrame([(s.strip().upper(),) for s in remove_skus], "r_ref string")
-        gone = (pim_var.join(approved, pim_var["frmt_ref"] == approved["r_ref"], "left_semi")
-                .join(wh.select(F.col("sku").alias("w_sku")), F.col("frmt_ref") == F.col("w_sku"), "left_anti")
-                .select(F.lit("b").alias("lane"), F.lit("variant_remove").alias("action"), "prod_ref", "frmt_ref",
-                        F.lit(None).cast("string").alias("style_code"),
-                        after(("frmt_colorcode", F.col("pim_code"))).alias("before"),
-                        F.lit(None).cast("string").alias("after")))
-        out = out.unionByName(gone)
-    return out
+    variations = F.try_variant_get(F.parse_json("payload"), "$.variations", VARIATIONS)
+    held = (latest.select(F.col("sku").alias("held_style"), F.explode(variations).alias("v"))
+            .select("held_style", norm_key("v.sku").alias("sku"), blank_to_null("v.color").alias("held_color"))
+            .where("sku <> ''").groupBy("sku").agg(F.min("held_style").alias("held_style"), F.min("held_color").alias("held_color")))
+    wanted = (item.select(norm_key("upc_code").alias("sku"), norm_key("style_code").alias("style_code"), blank_to_null("color_code").alias("wanted_color"),
+                          F.coalesce(strip("active") == "True", F.lit(False)).alias("active"))
+              .where("sku <> ''").groupBy("sku").agg(F.min("style_code").alias("style_code"), F.min("wanted_color").alias("wanted_color"), F.max("active").alias("active")))
+    products = latest.select(F.col("sku").alias("style_code"), F.lit(True).alias("known")).distinct()
+    both = held.join(wanted, "sku", "full_outer").withColumn("style_code", F.coalesce("style_code", "held_style")).join(products, "style_code", "left")
+    change = (F.when(F.col("active").isNull(), "remove_variant")
+              .when(F.col("held_style").isNull() & ~F.col("active"), None)
+              .when(F.col("held_style").isNull() & F.col("known").isNull(), "add_product")
+              .when(F.col("held_style").isNull(), "add_variant")
+              .when(F.col("wanted_color").isNull(), None)
+              .when(F.col("held_color").isNull(), "fill_color")
+              .when(F.lpad("held_color", 4, "0") != F.lpad("wanted_color", 4, "0"), "fix_color"))
+    lane = F.when(F.col("change") == "fill_color", "auto").when(F.col("change") == "fix_color", "review").otherwise("decide")
+    planned = both.withColumn("change", change).where("change is not null").withColumn("lane", lane)
+    whole = F.col("change") == "add_product"
+    return planned.select("change", "lane", "style_code", *[F.when(~whole, F.col(c)).alias(c) for c in ("sku", "held_color", "wanted_color")]).distinct()

@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomwork.functions.sizing import bounded_broadcast
 from loomwork.operators.state import allocate_versions
 
 KEY = ["fdm4_store", "product_style", "garment_color_code", "option_row", "position"]
@@ -184,7 +183,9 @@ def csv_export(assignment: DataFrame) -> DataFrame:
 
 
 def write_csv_export(export: DataFrame, path: str) -> None:
-    export.write.mode("errorifexists").option("header", True).option("quoteAll", True).csv(path)
+    """Write the export so that a spreadsheet reads every cell back as it was."""
+    (export.write.mode("errorifexists").option("header", True).option("quoteAll", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 # Set-based edits ---------------------------------------------------------------
@@ -203,7 +204,7 @@ def assignment_deactivate(assignment: DataFrame, commands: DataFrame, actor: str
     ``max_rows`` is rejected whole.
     """
     cmds = commands.withColumn("cmd_id", F.monotonically_increasing_id()).cache()
-    c = bounded_broadcast(cmds.select(*[F.col(k).alias(f"c_{k}") for k in KEY], "hard", "cmd_id"))
+    c = cmds.select(*[F.col(k).alias(f"c_{k}") for k in KEY], "hard", "cmd_id")
     group_match = [assignment[k] == c[f"c_{k}"] for k in GROUP]
     cond = group_match[0]
     for m in group_match[1:]:
@@ -237,7 +238,7 @@ def color_deactivate(assignment: DataFrame, commands: DataFrame, actor: str,
     cs = cmds.join(scope, key3, "left")
     rejects = cs.where(F.col("scope") > max_rows).select(*key3, "hard", "scope",
                                                          F.lit(f"scope exceeds {max_rows} rows").alias("reason"))
-    good = bounded_broadcast(cs.where(F.coalesce(F.col("scope"), F.lit(0)) <= max_rows)
+    good = (cs.where(F.coalesce(F.col("scope"), F.lit(0)) <= max_rows)
                              .groupBy(*key3).agg(F.max(F.col("hard").cast("int")).alias("hard")))
     j = assignment.join(good, key3, "left")
     kept = j.where(F.coalesce(F.col("hard"), F.lit(0)) == 0)
@@ -253,7 +254,7 @@ def style_set_active(assignment: DataFrame, commands: DataFrame, actor: str, as_
     row has a primary (which is active afterwards); the rest count as skipped.
     """
     key2 = ["fdm4_store", "product_style"]
-    cmds = bounded_broadcast(commands.select(*key2, F.col("active").alias("cmd_active")).distinct())
+    cmds = commands.select(*key2, F.col("active").alias("cmd_active")).distinct()
     groups = _option_rows(assignment).select(*GROUP, "has_primary")
 
     def decide(j):
@@ -292,18 +293,18 @@ def _write_targets(assignment: DataFrame, targets: DataFrame, overwrite: bool, a
     existing = assignment.select(*KEY, F.lit(True).alias("_exists"))
     t = targets.join(existing, KEY, "left")
     t = t.withColumn("_write_base", ~(F.col("_exists").isNotNull() & F.lit(not overwrite)))
-    written_primary = (t.where((F.col("position") == 1) & F.col("_write_base"))
-                       .select(*GROUP, F.col("active").alias("_wp_active")))
+    # Several sources may aim at the same slot in one job: the first source
+    # (by its own key) writes, the others count as skipped.
+    tie = [F.col(c) for c in ("src_color", "from_style") if c in t.columns] + [F.col(c) for c in VALUE_COLUMNS]
+    w = Window.partitionBy(*KEY).orderBy(*[c.asc_nulls_first() for c in tie])
+    written_primary = (t.where((F.col("position") == 1) & F.col("_write_base")).withColumn("_n", F.row_number().over(w))
+                       .where("_n = 1").select(*GROUP, F.col("active").alias("_wp_active")))
     current_primary = (assignment.where(F.col("position") == 1).select(*GROUP, F.col("active").alias("_cp_active")))
     t = t.join(written_primary, GROUP, "left").join(current_primary, GROUP, "left")
     primary_active = F.coalesce(F.col("_wp_active"), F.col("_cp_active"), F.lit(False))
     outcome = (F.when((F.col("position") > 1) & ~primary_active, "skipped")
                .when(~F.col("_write_base"), "kept").otherwise("written"))
     t = t.withColumn("outcome", outcome)
-    # Several sources may aim at the same slot in one job: the first source
-    # (by its own key) writes, the others count as skipped.
-    tie = [F.col(c) for c in ("src_color", "from_style") if c in t.columns] + [F.col(c) for c in VALUE_COLUMNS]
-    w = Window.partitionBy(*KEY).orderBy(*[c.asc_nulls_first() for c in tie])
     t = (t.withColumn("_wr", F.when(F.col("outcome") == "written", F.row_number().over(w)))
          .withColumn("outcome", F.when(F.col("_wr") > 1, F.lit("skipped")).otherwise(F.col("outcome")))
          .drop("_wr"))
@@ -339,7 +340,7 @@ def copy_style(assignment: DataFrame, desired: DataFrame, commands: DataFrame, a
                as_of: dt.datetime = DEFAULT_AS_OF):
     """Copy a style's slots to another style of the same store, for colours
     live on the target. Returns (new_table, per-command counts, audit)."""
-    cmds = bounded_broadcast(commands.select("fdm4_store", "from_style", "to_style", "overwrite"))
+    cmds = commands.select("fdm4_store", "from_style", "to_style", "overwrite")
     src = assignment.join(cmds, (assignment["fdm4_store"] == cmds["fdm4_store"])
                           & (assignment["product_style"] == cmds["from_style"])).drop(cmds["fdm4_store"])
     live = live_colors(desired).select("fdm4_store", F.col("product_style").alias("to_style"),

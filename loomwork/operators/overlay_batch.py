@@ -8,7 +8,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomwork.functions.sizing import bounded_broadcast
 from loomwork.operators.overlay import GROUP, KEY, DEFAULT_AS_OF, assignment_diff
 
 # Design resolution --------------------------------------------------------------

@@ -13,8 +13,7 @@ from typing import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomwork.functions.sizing import bounded_broadcast
-from loomwork.functions.text import PRICE, QUANTITY, MONEY, amount, strip
+from loomwork.functions.text import PRICE, QUANTITY, MONEY, amount, strip, is_json
 from loomwork.operators.pricing import (LEVEL_KEYS, brand_lookup, levels_struct, price_levels,
                                         style_attrs, tier_keys)
 from loomwork.operators.stock import stock_available
@@ -58,8 +57,7 @@ def storefront_details(detail: DataFrame, virtual_stores: Sequence[VirtualStore]
     codes = _virtual_codes(virtual_stores)
     if codes:
         rows = rows.where(~F.col("site_id").isin(codes))
-    return (rows.withColumn("doc", F.try_parse_json("detail_value"))
-            .where(F.col("doc").isNotNull()))
+    return rows.where(is_json("detail_value")).withColumn("doc", F.try_parse_json("detail_value"))
 
 
 def product_price(doc: Column) -> Column:
@@ -169,7 +167,7 @@ def project_variations(snap: Snapshot, virtual_stores: Sequence[VirtualStore] =
     tiers = tier_keys(snap["store_tier"]).select(F.col("fdm4_store").alias("t_store"), "level_key")
     joined = (colors
               .join(items, (colors["product_id"] == items["style_code"]) & (colors["color_key"] == items["color_code"]))
-              .join(bounded_broadcast(tiers), colors["fdm4_store"] == tiers["t_store"], "left"))
+              .join(tiers, colors["fdm4_store"] == tiers["t_store"], "left"))
     level = tier_level_price(F.col("levels"), F.col("level_key"))
     pre, final, source = resolve_price(F.col("cp"), F.col("pp"), level, F.col("retail"), F.col("sale"))
     cand = joined.select(

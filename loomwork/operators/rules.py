@@ -17,7 +17,6 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomwork.functions.sizing import bounded_broadcast
 from loomwork.functions.text import PRICE, norm_key
 from loomwork.operators.pricing import LEVEL_KEYS
 
@@ -216,34 +215,34 @@ def _const_effect(r: dict, v: Column, levels: Column, cost: Column) -> Column:
     val = None if value is None else F.lit(str(Decimal(value))).cast(PRICE)
     if et == "percent" and val is not None:
         factor = F.lit(str(Decimal(1) + Decimal(value) / Decimal(100))).cast("decimal(14,8)")
-        return (start * factor).cast(ACC)
+        return (start * factor).try_cast(ACC)
     if et == "flat" and val is not None:
-        return (start + val).cast(ACC)
+        return (start + val).try_cast(ACC)
     if et == "set_price":
         return F.lit(None).cast(ACC) if val is None else val.cast(ACC)
     if et == "price_level":
         return _const_level(levels, r["price_level_key"])
     if et == "margin_over_cost" and val is not None:
-        return F.when(cost > 0, (cost * val).cast(ACC))
+        return F.when(cost > 0, (cost * val).try_cast(ACC))
     return F.lit(None).cast(ACC)
 
 
 def _const_bounds(r: dict, v: Column, levels: Column) -> Column:
-    zero = F.lit(0).cast(ACC)
+    zero = F.lit(0).try_cast(ACC)
     offsets = {"99": "0.01", "95": "0.05", "00": "0.00"}
     if r["rounding"] in offsets:
-        v = F.greatest(F.round(v, 0) - F.lit(Decimal(offsets[r["rounding"]])), zero).cast(ACC)
+        v = F.greatest(F.round(v, 0) - F.lit(Decimal(offsets[r["rounding"]])), zero).try_cast(ACC)
     caps = [v]
     if r["ceiling_price"] is not None:
-        caps.append(F.lit(str(Decimal(r["ceiling_price"]))).cast(ACC))
+        caps.append(F.lit(str(Decimal(r["ceiling_price"]))).try_cast(ACC))
     if r["cap_at_msrp"]:
         caps.append(levels["msrp"].cast(ACC))
     if len(caps) > 1:
         v = F.least(*caps)
     lows = [v, zero]
     if r["floor_price"] is not None:
-        lows.insert(1, F.lit(str(Decimal(r["floor_price"]))).cast(ACC))
-    return F.greatest(*lows).cast(ACC)
+        lows.insert(1, F.lit(str(Decimal(r["floor_price"]))).try_cast(ACC))
+    return F.greatest(*lows).try_cast(ACC)
 
 
 def fold_columns(df: DataFrame, rules: RuleSet, store: str = "fdm4_store", tier: str = "tier_name",
@@ -273,7 +272,7 @@ def fold_columns(df: DataFrame, rules: RuleSet, store: str = "fdm4_store", tier:
                   .otherwise(F.col(ids)),
         })
     return out.withColumn(f"{prefix}_price", F.when(F.col(base).isNotNull() & (F.size(ids) > 0),
-                                                    F.round(F.col(v), 4).cast(PRICE)))
+                                                    F.round(F.col(v), 4).try_cast(PRICE)))
 
 
 def any_rule_matches(rules: RuleSet, store, tier, style, brand, category) -> Column:
@@ -286,7 +285,7 @@ def any_rule_matches(rules: RuleSet, store, tier, style, brand, category) -> Col
 
 def priced_rows(desired: DataFrame, store_tier: DataFrame) -> DataFrame:
     """Catalog rows with a price, with the store's tier name attached."""
-    tiers = bounded_broadcast(store_tier.select(F.col("fdm4_store").alias("t_store"), "tier_name"))
+    tiers = store_tier.select(F.col("fdm4_store").alias("t_store"), "tier_name")
     return (desired.where(F.col("price").isNotNull())
             .join(tiers, F.col("fdm4_store") == F.col("t_store"), "left").drop("t_store"))
 
@@ -368,7 +367,7 @@ def price_rule_preview(desired: DataFrame, store_tier: DataFrame, price_rule: Da
         F.col("levels.msrp").alias("msrp"))
     return out.select(
         "fdm4_store", "catalog_id", "sku", "base_price", "current_price", "new_price",
-        (F.col("new_price") - F.col("current_price")).cast(PRICE).alias("delta"),
+        (F.col("new_price") - F.col("current_price")).try_cast(PRICE).alias("delta"),
         F.coalesce(F.col("msrp").isNotNull() & (F.col("new_price") > F.col("msrp")), F.lit(False)).alias("above_msrp"))
 
 
@@ -388,7 +387,7 @@ def price_delta_summary(preview: DataFrame, rule_id: int) -> DataFrame:
 
 
 def price_rule_store_impact(preview: DataFrame, store_tier: DataFrame, top: int = 30) -> DataFrame:
-    frozen = bounded_broadcast(store_tier.where(F.col("tier_name") == "MSRP")
+    frozen = (store_tier.where(F.col("tier_name") == "MSRP")
                                .select(F.col("fdm4_store").alias("f_store")).distinct())
     per_store = preview.where(F.col("delta") != 0).groupBy("fdm4_store").agg(F.count(F.lit(1)).alias("affected"))
     return (per_store.join(frozen, per_store["fdm4_store"] == frozen["f_store"], "left")

@@ -53,32 +53,16 @@ def session_history_budget(messages: DataFrame, max_rows: int = 20, max_bytes: i
                       "bytes", (F.col("total") > F.col("kept")).alias("truncated"))
 
 
-def reservation_expiry(events: DataFrame, as_of: dt.datetime, ttl: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
-    """Settle reservations at ``as_of``.
+def reservation_expiry(reservations: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Settle token reservations at ``as_of``.
 
-    Every request reserves its tokens (value) when it arrives. A reservation
-    whose time-to-live has passed is *retained* when its work started — the
-    same user made a purchase within the TTL after it — and *released*
-    otherwise; reservations still inside their TTL stay *open*.
-
-    The next purchase per reservation is found with a window over
-    (user, day) — a hot user is split by day — plus each day's first
-    purchase carried from the following day for reservations near midnight.
+    One still reserved when it expires keeps its tokens if its work started
+    in time (``retained``) and gives them back otherwise (``released``). Others,
+    settled or not yet expired, keep their status.
     """
-    ts = F.col("ts")
-    day = F.to_date(ts)
-    w = (Window.partitionBy("user_id", "day").orderBy(ts.asc(), F.col("event_id").asc())
-         .rowsBetween(0, Window.unboundedFollowing))
-    base = events.withColumn("day", day)
-    is_purchase = F.col("event_type") == "purchase"
-    with_next = base.withColumn("next_purchase", F.min(F.when(is_purchase, ts)).over(w))
-    first_next_day = (base.where(is_purchase).groupBy("user_id", "day").agg(F.min("ts").alias("first_purchase"))
-                      .select("user_id", F.date_sub("day", 1).alias("day"), "first_purchase"))
-    j = with_next.join(first_next_day, ["user_id", "day"], "left")
-    nxt = F.coalesce(F.col("next_purchase"), F.col("first_purchase"))
-    expires = ts + F.expr(f"INTERVAL {int(ttl.total_seconds())} SECONDS")
-    as_of_lit = F.lit(as_of.replace(tzinfo=None)).cast("timestamp_ntz")
-    started = nxt.isNotNull() & (nxt <= expires)
-    status = F.when(expires > as_of_lit, "open").when(started, "retained").otherwise("released")
-    return j.select("event_id", "user_id", ts.alias("reserved_at"), expires.alias("expires_at"),
-                    F.coalesce(F.col("value"), F.lit(0.0)).alias("tokens"), status.alias("status"))
+    now = F.lit(as_of.replace(tzinfo=None)).cast("timestamp")
+    due = (F.col("status") == "reserved") & (F.col("expires_at") <= now)
+    started = F.coalesce(F.col("started_at") <= F.col("expires_at"), F.lit(False))
+    settled = F.when(~due, F.col("status")).when(started, "retained").otherwise("released")
+    return reservations.select("reservation_id", "user_id", "reserved_tokens", F.coalesce(settled, "status").alias("status"), due.alias("settled_now"))
+

@@ -217,7 +217,7 @@ def media_backlog(spark: SparkSession, base: str) -> DataFrame:
 
 def content_diff(spark: SparkSession, base: str) -> DataFrame:
     s = _snap(spark, base)
-    return content.content_diff(s["content_event"], s["erp_item"], s["erp_style"], s["erp_style_color"])
+    return content.content_changes(s["content_event"], s["erp_item"])
 
 
 # Logo overlay -------------------------------------------------------------
@@ -282,9 +282,8 @@ def session_history_budget(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reservation_expiry(spark: SparkSession, base: str) -> DataFrame:
-    events = read_table(spark, base, "events")
-    as_of = events.agg(F.max("ts")).first()[0]
-    return usage.reservation_expiry(events, as_of)
+    kept = read_table(spark, base, "admin_record").where("quota_reservation is not null")
+    return usage.reservation_expiry(kept.select("quota_reservation.*"), overlay.DEFAULT_AS_OF)
 
 
 # Sources ----------------------------------------------------------------------
@@ -300,8 +299,9 @@ def color_classify(spark: SparkSession, base: str) -> DataFrame:
 
 
 def color_class_seed(spark: SparkSession, base: str) -> DataFrame:
-    empty = spark.createDataFrame([], color_class.COLOR_CLASS_SCHEMA)
-    return color_class.color_class_seed(_snap(spark, base)["erp_style_color"], empty, overlay.DEFAULT_AS_OF)
+    s = _snap(spark, base)
+    classes = s["config_record"].where("color_class is not null").select("color_class.*")
+    return color_class.color_class_seed(s["erp_style_color"], classes, overlay.DEFAULT_AS_OF)
 
 
 def design_candidates(spark: SparkSession, base: str) -> DataFrame:

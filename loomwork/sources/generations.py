@@ -44,29 +44,41 @@ def write_generation(df: DataFrame, root: str, table: str, gen_id: str | None =
     return path
 
 
+def _pointers(spark: SparkSession, root: str, table: str) -> list[tuple[int, object]]:
+    """Numbered pointer files of a table, the current one last."""
+    fs, folder, _ = _fs(spark, f"{root.rstrip('/')}/{table}")
+    if not fs.exists(folder):
+        return []
+    names = [s.getPath() for s in fs.listStatus(folder)]
+    return sorted(((int(p.getName()[len(POINTER) + 1:]), p) for p in names if p.getName().startswith(f"{POINTER}.")), key=lambda x: x[0])
+
+
 def promote(spark: SparkSession, root: str, table: str, gen_path: str) -> None:
-    """Point ``table`` at ``gen_path``: write a fresh pointer file, then
-    rename it over the old one."""
+    """Point ``table`` at ``gen_path``.
+
+    Pointers are numbered and never replaced: a complete file is renamed to
+    the next number, and the highest one counts. A stop at any moment leaves
+    the old or the new generation current.
+    """
     fs, _, jvm = _fs(spark, root)
     Path = jvm.org.apache.hadoop.fs.Path
     base = f"{root.rstrip('/')}/{table}"
-    tmp = Path(f"{base}/.{POINTER}.{uuid.uuid4().hex}")
+    tmp = Path(f"{base}/.pointer.{uuid.uuid4().hex}")
     out = fs.create(tmp, False)
     out.write(bytearray(gen_path.encode("utf-8")))
     out.close()
-    final = Path(f"{base}/{POINTER}")
-    if not fs.rename(tmp, final):
-        fs.delete(final, False)
-        if not fs.rename(tmp, final):
-            raise IOError(f"could not promote {gen_path}")
+    found = _pointers(spark, root, table)
+    number = found[-1][0] + 1 if found else 1
+    if not fs.rename(tmp, Path(f"{base}/{POINTER}.{number:012d}")):
+        raise IOError(f"could not promote {gen_path}")
 
 
 def current_path(spark: SparkSession, root: str, table: str) -> str | None:
-    fs, _, jvm = _fs(spark, root)
-    p = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{table}/{POINTER}")
-    if not fs.exists(p):
+    found = _pointers(spark, root, table)
+    if not found:
         return None
-    stream = fs.open(p)
+    fs, _, jvm = _fs(spark, root)
+    stream = fs.open(found[-1][1])
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         return reader.readLine()

@@ -38,7 +38,7 @@ def validate(manifest: Manifest, actual_rows: dict[str, int], pointer_run_id: st
     dup = e.groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
     extra = e.join(req.select("table_name"), "table_name", "left_anti").count()
     any_dup = dup.where(F.col("n") > 1).count() > 0
-    ent = e.join(dup, "table_name").select("table_name", "file", "status", "rows", "n")
+    ent = e.groupBy("table_name").agg(*[F.min(c).alias(c) for c in ("file", "status", "rows")], F.count(F.lit(1)).alias("n"))
     j = req.join(ent, "table_name", "left")
     rows_ok = F.col("rows").rlike(r"^[0-9]+$")
     manifest_rows = F.when(rows_ok, F.col("rows").try_cast("bigint"))
@@ -50,10 +50,10 @@ def validate(manifest: Manifest, actual_rows: dict[str, int], pointer_run_id: st
               .when(F.lit(any_dup), "duplicate_table")
               .when(F.lit(extra > 0), "unexpected_table")
               .when(F.col("n").isNull(), "missing_entry")
-              .when(F.col("status") != "ok", "status")
-              .when(~file_ok, "file_name")
-              .when(~rows_ok | manifest_rows.isNull(), "rows_invalid")
-              .when(manifest_rows != F.col("actual_rows"), "rows_mismatch"))
+              .when(~F.col("status").eqNullSafe("ok"), "status")
+              .when(~F.coalesce(file_ok, F.lit(False)), "file_name")
+              .when(manifest_rows.isNull(), "rows_invalid")
+              .when(~manifest_rows.eqNullSafe(F.col("actual_rows")), "rows_mismatch"))
     report = j.select("table_name", "actual_rows", manifest_rows.alias("manifest_rows"),
                       reason.isNull().alias("ok"), reason.alias("reason"))
     all_ok = report.where(~F.col("ok")).count() == 0
@@ -71,7 +71,7 @@ def load_run(spark: SparkSession, tables: dict[str, DataFrame], manifest: Manife
         gen = generations.new_generation_id()
         base = None
         for t, df in texts.items():
-            path = generations.write_generation(df, output_root, f"raw/{gen}", t)
+            path = generations.write_generation(df, output_root, f"raw/{gen}", f"{t}.parquet")
             base = path.rsplit("/", 1)[0]
         generations.promote(spark, output_root, "raw", base)
     return report

@@ -46,6 +46,7 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # repeated keys are valid JSON
         self.base = base
         self._frames: dict[str, DataFrame] = {}
 

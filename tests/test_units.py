@@ -160,12 +160,89 @@ def test_mix_filter_empty_list_and_all_mode(spark):
 
 
 def test_colour_words(spark):
-    names = ["Charcoal Grey", "Heather Grey", "Safety Yellow", "Navy", "White", "Mystery", "Navy/White", None]
+    names = ["Black", "White", "NAVY/ white", "Dark Grey", "Light  Blue", "Yellow", "Mystery", "", None]
     df = spark.createDataFrame([(n,) for n in names], "n string")
-    got = [(r["c"]["light_dark"], r["c"]["confidence"]) for r in df.select(classify(F.col("n")).alias("c")).collect()]
-    assert got[0] == ("dark", 0.88) and got[1] == ("light", 0.85) and got[2] == ("light", 0.9)
-    assert got[3] == ("dark", 0.85) and got[4] == ("light", 0.85) and got[5] == ("dark", 0.4)
-    assert got[6] == ("dark", 0.55) and got[7] == ("dark", 0.4)
+    got = [tuple(r["c"]) for r in df.select(classify(F.col("n")).alias("c")).collect()]
+    assert [g[0] for g in got] == ["dark", "light", "light", "dark", "light", "light", "light", "light", "light"]
+    assert got[0][1] == 1 and got[1][1] == 1 and [g[1] for g in got[6:]] == [0, 0, 0] and 0 < got[3][1] < 0.5 < got[5][1]
+
+
+def test_class_table_keeps_manual_rows(spark):
+    from loomwork.operators.color_class import color_class_seed
+    colors = spark.createDataFrame([("1", "Black"), ("1", "Black"), ("1", "Jet"), ("2", "White"), ("3", " Navy "), ("", "Red"), ("5", None)],
+                                   "color_code string, description string")
+    stored = spark.createDataFrame([("2", "Snow", "dark", "manual", None, "ann", None), ("3", "White", "light", "ai", 0.9, "seed", None), ("4", "Tan", "light", "ai", 0.5, "seed", None)],
+                                   "color_code string, color_name string, light_dark string, source string, confidence double, updated_by string, updated_at timestamp")
+    got = {r.color_code: (r.color_name, r.light_dark, r.source, r.action) for r in color_class_seed(colors, stored, dt.datetime(2026, 9, 1)).collect()}
+    assert got == {"1": ("Black", "dark", "name", "added"), "2": ("Snow", "dark", "manual", "kept"),
+                   "3": ("Navy", "dark", "name", "refreshed"), "4": ("Tan", "light", "ai", "kept")}
+
+
+def test_content_changes(spark):
+    from loomwork.operators.content import content_changes
+    payload = ('{"parent":{"sku":"S1"},"variations":[{"sku":"1","color":""},{"sku":" 2 ","color":"7"},{"sku":"3","color":"0009"},'
+               '{"sku":"4","color":"0001"},{"sku":"9","color":"0001"}]}')
+    events = spark.createDataFrame([(1, dt.datetime(2026, 9, 1), 5, "s1", payload, "", ""), (2, dt.datetime(2026, 9, 2), 5, "s1", payload + " x", "", "")],
+                                   "id bigint, received_at timestamp, blog_id int, sku_parent string, payload string, payload_md5 string, fdm4_store string")
+    items = [("1", "S1", "0002", "True"), ("2", "S1", "0007", "True"), ("3", "S1", "0008", "True"), ("4", "S1", "0001", "False"),
+             ("5", "S1", "0001", " True "), ("6", "S1", "0001", "False"), ("7", "S2", "0001", "True"), ("8", "S2", "0002", "True"), ("", "S3", "0001", "True")]
+    got = content_changes(events, spark.createDataFrame(items, "upc_code string, style_code string, color_code string, active string"))
+    assert sorted((r.change, r.lane, r.style_code, r.sku or "") for r in got.collect()) == [
+        ("add_product", "decide", "S2", ""), ("add_variant", "decide", "S1", "5"), ("fill_color", "auto", "S1", "1"),
+        ("fix_color", "review", "S1", "3"), ("remove_variant", "decide", "S1", "9")]
+
+
+def test_json_validity(spark):
+    from loomwork.functions.text import is_json
+    good = ['{"a":1}', '{"a":1,"a":2}', "[]", "1", ' {"a":[1,{"b":null}]} ', '"x"']
+    bad = ['{"a":1} xyz', '{"a":1}}', '{"a":1}{"b":2}', "", " ", None, '{"a":', "1,2"]
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "i int, t string")
+    assert [r[0] for r in df.orderBy("i").select(is_json("t")).collect()] == [True] * len(good) + [False] * len(bad)
+
+
+def test_a_new_checkpoint_is_new_input(spark, tmp_path):
+    from loomwork.sources import generations
+    from loomwork.streaming.merge import merge_batch
+
+    def add(prior, batch):
+        return batch if prior is None else prior.unionByName(batch)
+    root = str(tmp_path / "tables")
+    for stream, number, value in [("a", 0, 1), ("a", 1, 2), ("a", 1, 2), ("b", 0, 3), ("b", 0, 3)]:
+        merge_batch(spark, root, "t", add, spark.createDataFrame([(value,)], "v int"), number, stream)
+    assert sorted(r.v for r in generations.read_current(spark, root, "t").collect()) == [1, 2, 3]
+
+
+def test_raw_runs_are_refused_or_can_be_read_back(spark, tmp_path):
+    from loomwork.sources import generations, manifest
+    from loomwork.tables import RAW_TABLES, Snapshot
+    tables = {t: spark.createDataFrame([(t, " x ")], "a string, b string") for t in RAW_TABLES}
+    rows = [(t, f"{t}.csv", "ok", "1") for t in RAW_TABLES]
+
+    def report(entries, given=tables, root=None):
+        m = manifest.Manifest("r1", True, True, spark.createDataFrame(entries, "table_name string, file string, status string, rows string"))
+        return {r.table_name: (r.reason, r.accepted) for r in manifest.load_run(spark, given, m, "r1", root).collect()}
+    first = RAW_TABLES[0]
+    changes = {"status": (first, f"{first}.csv", None, "1"), "file_name": (first, None, "ok", "1"), "rows_invalid": (first, f"{first}.csv", "ok", None),
+               "rows_mismatch": (first, f"{first}.csv", "ok", "2")}
+    for reason, row in changes.items():
+        assert report([row, *rows[1:]])[first] == (reason, False)
+    assert report(rows, {t: d for t, d in tables.items() if t != first})[first] == ("rows_mismatch", False)
+    twice = report([rows[0], *rows])
+    assert len(twice) == len(RAW_TABLES) and twice[first] == ("duplicate_table", False)
+    assert all(r == (None, True) for r in report(rows, root=str(tmp_path)).values())
+    again = Snapshot(spark, generations.current_path(spark, str(tmp_path), "raw"))
+    assert [tuple(again[t].first()) for t in RAW_TABLES] == [(t, " x ") for t in RAW_TABLES]
+
+
+def test_reservations_are_settled_once(spark):
+    from loomwork.operators.usage import reservation_expiry
+    day = [dt.datetime(2026, 9, d) for d in range(1, 10)]
+    rows = [(1, 1, 5, "reserved", day[3], day[2]), (2, 1, 5, "reserved", day[3], None), (3, 1, 5, "reserved", day[8], None),
+            (4, 1, 5, "reconciled", day[3], None), (5, 1, 5, "reserved", day[3], day[4])]
+    df = spark.createDataFrame(rows, "reservation_id bigint, user_id bigint, reserved_tokens bigint, status string, expires_at timestamp, started_at timestamp")
+    assert {r.reservation_id: r.status for r in reservation_expiry(df, day[5]).collect()} == {
+        1: "retained", 2: "released", 3: "reserved", 4: "reconciled", 5: "released"}
 
 
 def test_ndjson_line_numbers_across_splits(spark, tmp_path):
