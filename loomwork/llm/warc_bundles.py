@@ -25,6 +25,8 @@ from loomwork.llm.common import staged
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
+#: Records that one task reads, uncompressed.
+TASK_BYTES = 32 << 20
 LEAST_SHARED = 100
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 INDEX = "key bigint, bundle string, frame int, start int, length int"
@@ -188,7 +190,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             if found:
                 yield _records(found)
 
-    ordered = index.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "start")
+    # The index is small beside what it points to: tasks are measured by the latter.
+    size = index.agg(F.sum(F.col("length").cast("bigint"))).first()[0] or 0
+    ordered = index.repartition(1 + size // TASK_BYTES, "bundle", "frame").sortWithinPartitions("bundle", "frame", "start")
     return ordered.select("bundle", "frame", "start", "length").mapInArrow(run, RECORD)
 
 
