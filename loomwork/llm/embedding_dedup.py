@@ -125,6 +125,9 @@ def linked_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embed
              .withColumn("block", F.pmod(F.xxhash64("id"), "parts").cast("int")))
     paired = (dealt.select("id", "vector", "copies", "width", "block", F.explode(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int"))).alias("other"))
               .select("id", "vector", "copies", "width", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")))
+    # Tiles are small beside the work they make, so each pair counts as a task.
+    tasks = parts.agg(F.sum(F.col("parts") * (F.col("parts") + 1) / 2)).first()[0] or 1
+    paired = paired.repartition(int(min(tasks, 100_000)), "width", "first", "second")
     found = staged(paired.groupBy("width", "first", "second").applyInArrow(_compare(threshold), "id bigint, links bigint, root bigint"), "links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "id")
