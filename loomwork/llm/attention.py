@@ -41,6 +41,11 @@ def initial(classes: Classes, seed: int = 0) -> dict[str, np.ndarray]:
     return {k: v.astype(np.float32) for k, v in model.items()}
 
 
+def _row_sums(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, kept as one column; a product is faster on short rows."""
+    return (x.reshape(-1, x.shape[-1]) @ np.ones((x.shape[-1], 1), x.dtype)).reshape(*x.shape[:-1], 1)
+
+
 def _attend(model: dict, ids: np.ndarray):
     """Hidden states for windows of ids, with what the gradient needs."""
     x = model["ids"][ids] + model["places"]
@@ -51,7 +56,7 @@ def _attend(model: dict, ids: np.ndarray):
     np.clip(weights, -40, 40, out=weights)  # keeps the exponential finite
     np.exp(weights, out=weights)
     weights *= np.tri(CONTEXT, dtype=np.float32)  # nothing later counts
-    weights /= weights.sum(axis=2, keepdims=True)
+    weights /= _row_sums(weights)
     seen = weights @ v
     return x, q, k, v, weights, seen, flat + seen.reshape(-1, WIDTH) @ model["mix"]
 
@@ -72,7 +77,7 @@ def gradient(model: dict, windows: np.ndarray, sizes: np.ndarray, classes: Class
     ids, target = windows[:, :-1], classes.of[windows[:, 1:]].ravel()
     x, q, k, v, weights, seen, hidden = _attend(model, ids)
     odds = _class_odds(model, hidden)
-    odds /= odds.sum(axis=1, keepdims=True)
+    odds /= _row_sums(odds)
     real = (np.arange(1, CONTEXT + 1) < sizes[:, None]).ravel()
     rows, n = np.arange(len(target)), max(real.sum(), 1)
     loss = -np.log(odds[rows, target] + 1e-30)[real].mean() if real.any() else 0.0
@@ -82,7 +87,7 @@ def gradient(model: dict, windows: np.ndarray, sizes: np.ndarray, classes: Class
     found = {"out": hidden.T @ odds, "bias": odds.sum(axis=0), "mix": seen.reshape(-1, WIDTH).T @ back}
     d_seen = (back @ model["mix"].T).reshape(x.shape)
     d_weights = d_seen @ v.transpose(0, 2, 1)
-    d_weights = weights * (d_weights - (d_weights * weights).sum(axis=2, keepdims=True)) * np.float32(WIDTH ** -0.5)
+    d_weights = weights * (d_weights - _row_sums(d_weights * weights)) * np.float32(WIDTH ** -0.5)
     parts = {"query": d_weights @ k, "key": d_weights.transpose(0, 2, 1) @ q, "value": weights.transpose(0, 2, 1) @ d_seen}
     flat, d_x = x.reshape(-1, WIDTH), back
     for m, d in parts.items():
@@ -134,7 +139,7 @@ def log_probabilities(model: dict, texts: list[np.ndarray], classes: Classes, ba
         part = slice(at, at + batch)
         odds = _class_odds(model, _attend(model, windows[part, :-1])[-1])
         target = windows[part, 1:]
-        chance = odds[np.arange(len(odds)), classes.of[target].ravel()] / odds.sum(axis=1)
+        chance = odds[np.arange(len(odds)), classes.of[target].ravel()] / _row_sums(odds)[:, 0]
         logs = np.log10(chance + np.float32(1e-30)).reshape(target.shape) + classes.share[target]
         total[part] = (logs * ((place >= fresh[part, None]) & (place < sizes[part, None]))).sum(axis=1, dtype=np.float64)
     return np.bincount(owner, total, len(texts))

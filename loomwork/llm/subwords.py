@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import string
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -38,12 +39,14 @@ class WordEncoder(dict):
     def __missing__(self, word: bytes) -> bytes:
         core = word.rstrip(_MARKS)
         letters = core.decode().lower()
-        if letters.isalpha() and max(letters) < "\u0300":  # Latin letters, which need no normalising
+        plain = letters.isascii()
+        if letters.isalpha() and (plain or max(letters) < "\u0300"):  # Latin letters, which need no normalising
             if core != word:
                 ids = self[core] + self[word[len(core):]]
             else:
-                printed = letters.encode().decode("latin-1").translate(_BYTE_CHARS)
-                ids = np.array([t.id for t in self.merge(printed)], "<u4").tobytes()
+                printed = letters if plain else letters.encode().decode("latin-1").translate(_BYTE_CHARS)
+                found = [t.id for t in self.merge(printed)]
+                ids = struct.pack(f"<{len(found)}I", *found)
         else:
             ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
