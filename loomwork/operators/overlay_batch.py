@@ -69,9 +69,8 @@ def read_ndjson(spark, path: str) -> DataFrame:
     """NDJSON lines with their 1-based line number within each file.
 
     Numbering stays parallel for files of any size: the lines are
-    checkpointed (fixing their partitions), one small aggregate counts lines
-    per file split, the driver turns those counts into the number of lines
-    before each split, and every line adds its index inside the split.
+    checkpointed (fixing their partitions), lines are counted per file split,
+    and every line adds its index inside its split to the lines before it.
     """
     from loomwork.session import shared_dir
     shared_dir(spark)
@@ -79,23 +78,11 @@ def read_ndjson(spark, path: str) -> DataFrame:
            .select(F.input_file_name().alias("file"), F.input_file_block_start().alias("block"),
                    F.monotonically_increasing_id().alias("mono"), F.col("value").alias("line"))
            .checkpoint(eager=True))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = (raw.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"), F.min("mono").alias("first"))
-              .orderBy("file", "block").collect())
-    offsets, before, current = [], 0, None
-    for r in splits:
-        if r["file"] != current:
-            current, before = r["file"], 0
-        offsets.append(((r["file"], r["block"]), (before, r["first"])))
-        before += r["n"]
-    if not offsets:
-        return raw.select("file", F.lit(0).cast("bigint").alias("line_number"), "line")
-    lines_before = F.create_map(*[x for (f, b), (o, _) in offsets
-                                  for x in (F.concat_ws("@", F.lit(f), F.lit(str(b))), F.lit(o).cast("bigint"))])
-    first_id = F.create_map(*[x for (f, b), (_, m) in offsets
-                              for x in (F.concat_ws("@", F.lit(f), F.lit(str(b))), F.lit(m).cast("bigint"))])
-    key = F.concat_ws("@", F.col("file"), F.col("block").cast("string"))
-    number = F.element_at(lines_before, key) + (F.col("mono") - F.element_at(first_id, key)) + 1
-    return raw.select("file", number.alias("line_number"), "line")
+              .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
+    number = F.col("before") + F.col("mono") - F.col("first") + 1
+    return raw.join(splits, ["file", "block"]).select("file", number.alias("line_number"), "line")
 
 
 def overlay_import(lines: DataFrame, style_color: DataFrame, existing: DataFrame,
