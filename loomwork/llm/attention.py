@@ -122,7 +122,7 @@ def cut(ids: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
     return windows, np.minimum(len(ids) - np.arange(n) * step, CONTEXT + 1)
 
 
-def log_probabilities(model: dict, texts: list[np.ndarray], classes: Classes, batch: int = 512) -> np.ndarray:
+def log_probabilities(model: dict, texts: list[np.ndarray], classes: Classes, batch: int = 256) -> np.ndarray:
     """Log10 probability of each text after its first id.
 
     Windows overlap, and an id is scored in the first window that has it, so
