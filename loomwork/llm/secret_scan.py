@@ -28,6 +28,13 @@ class Rule(NamedTuple):
 
 
 _NAMED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+_GAP = r"""(?:\\[nr]|[\s"'>#*|,+])"""  # between key lines, also where they are quoted or stand in source code
+_KEY_END = r"-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----"
+#: What follows a private key's first line: all up to its last line or, where
+#: that is missing, all key lines, of which only the last may be short.
+_KEY_BODY = (rf"""(?:(?:[A-Za-z0-9+/=:,\s"'>#*|\\]|-(?!----))*+{_KEY_END}"""
+             rf"""|(?:{_GAP}*+(?:Proc-Type|DEK-Info):\x20?[\w,-]++)*+(?:{_GAP}++[A-Za-z0-9+/]{{16,}}+={{0,2}})++"""
+             rf"""(?:(?:\\r)?(?:\\n|\r?\n){_GAP}*+[A-Za-z0-9+/]++={{0,2}}(?=\x20*(?:[\r\n\\"']|\Z)))?)?""")
 #: General shapes first; then formats that issuers publish for their keys.
 RULES = (
     Rule("assign", _NAMED + "[A-Za-z0-9+/_.=-]", _NAMED + "([A-Za-z0-9+/_.=-]+)", 1, 6),
@@ -36,7 +43,7 @@ RULES = (
     Rule("github", "gh[opsu]_", "gh[opsu]_[A-Za-z0-9]{36}"),
     Rule("slack", "xox[abprs]-", "xox[abprs]-[0-9]+-[A-Za-z0-9-]{10,}"),
     Rule("google", "AIza", "AIza[A-Za-z0-9_-]{35}"),
-    Rule("private_key", "-----BEGIN ", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", "-----BEGIN ", "-----BEGIN [A-Z ]*PRIVATE KEY-----" + _KEY_BODY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
 )
 BASE = ("assign", "access", "hex")

@@ -36,3 +36,24 @@ def test_spans_and_masking(spark):
     texts = {r.doc_id: r.text for r in masked.collect()}
     assert texts[0] == "<assign>' é password=short <assign>" and texts[10] == "" and texts[11] is None and texts[5] == "<private_key>"
     assert s.find_secrets(docs.where("false")).count() == 0
+
+
+def test_private_keys_are_masked_whole(spark):
+    # Keys here are made up for the test.
+    lines = ["MIIEow" + "aB3/" * 14 + "+9", "Zx8+" * 16, "q7Q="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C", ""]
+    key = "<private_key>"
+    cases = {
+        "\n".join(["see", begin, *lines, end, "after it"]): f"see\n{key}\nafter it",
+        "\r\n".join([begin, *fields, *lines, end, begin, *lines, end]): f"{key}\r\n{key}",
+        '{"k": "' + "\\n".join([begin, *lines, end]) + '\\n"}': '{"k": "' + key + '\\n"}',
+        " ".join([begin, *lines, end, "on one line"]): f"{key} on one line",
+        "\n".join(["> " + x for x in (begin, *lines, end)]): f"> {key}",
+        "\n".join([begin, *lines, "", "No last line. More text."]): f"{key}\n\nNo last line. More text.",
+        "\n".join([begin, *fields, *lines]): key,
+        "\n".join([begin, *lines[:2], "Then text follows."]): f"{key}\nThen text follows.",
+        f"A file starts with {begin} and then has the key. It ends with {end}.": f"A file starts with {key} and then has the key. It ends with {end}.",
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id int, text string")
+    assert [r.text for r in s.without_secrets(docs).orderBy("doc_id").collect()] == list(cases.values())
