@@ -76,3 +76,13 @@ def test_word_counts_match_a_plain_version(spark, odd_docs, no_docs, monkeypatch
         assert r.unigram_score == pytest.approx(sum(math.log10((counts[t] + 1) / (n + v + 1)) for t in tokens))
         assert r.score < 0
     assert lm_scoring.score_texts(no_docs, TOKENIZER).count() == 0
+
+
+def test_context_tells_ids_of_a_class_apart():
+    classes = a.frequency_classes(np.ones(1000))
+    b, d = np.flatnonzero(classes.of == 60)[:2]
+    texts = [np.array([2, *pair * 16]) for pair in ([11, b], [12, d])] * 200
+    cuts = [a.cut(t, a.CONTEXT) for t in texts]
+    model = a.train(a.initial(classes), np.concatenate([w for w, _ in cuts]), np.concatenate([s for _, s in cuts]), classes, 8)
+    scores = a.log_probabilities(model, [np.array([2, first, then]) for first in (11, 12) for then in (b, d)], classes)
+    assert scores[0] > scores[1] + 0.5 and scores[3] > scores[2] + 0.5
