@@ -24,9 +24,8 @@ from loomwork.llm.common import staged
 from loomwork.llm.subwords import encoder
 
 CHUNK_BYTES = 48 << 20
-#: One in so many windows of the training texts shapes the attention weights;
-#: windows that a task learns from before models are averaged; rounds of that.
-WINDOW_SHARE, WINDOWS_TOGETHER, ROUNDS = 32, 8000, 2
+#: Times that all training texts are learnt from; models are averaged after each.
+ROUNDS = 2
 START = END = 2
 #: Parts that model weights are averaged in.
 PARTS = 32
@@ -113,43 +112,40 @@ def id_counts(texts: DataFrame, vocabulary: int) -> np.ndarray:
 
 
 def learn(texts: DataFrame, classes: attention.Classes) -> dict[str, np.ndarray]:
-    """Fit the attention weights on windows from all over the training texts.
+    """Fit the attention weights on every window of the training texts.
 
-    Groups of windows are learnt from side by side; after each round their
-    models are averaged, part by part, so only one model reaches the driver.
+    Tasks learn side by side, each from its own part of the texts; after each
+    round their models are averaged by the windows they saw, piece by piece, so
+    only one model reaches the driver.
     """
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng(TaskContext.get().partitionId())
-        for batch in batches:
-            rows, sizes = [], []
-            for ids in batch.column(0).to_pylist():
-                found, real = attention.cut(_sequence(ids), attention.CONTEXT)
-                for k in np.flatnonzero(rng.random(len(found)) < 1 / WINDOW_SHARE):
-                    rows.append(found[k].astype("<u2").tobytes())
-                    sizes.append(int(real[k]))
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(sizes, pa.int32())], names=["window", "size"])
-
-    rows = staged(texts.select("ids").mapInArrow(windows, "window binary, size int"), "windows")
     model = attention.initial(classes)
-    groups = -(-rows.count() // WINDOWS_TOGETHER)
-    for turn in range(ROUNDS if groups else 0):
-        sent = rows.sparkSession.sparkContext.broadcast((model, classes))
-
-        def fit(table: pa.Table) -> pa.Table:
-            now, kinds = sent.value
-            seen = np.frombuffer(b"".join(table["window"].to_pylist()), "<u2").reshape(len(table), -1).astype(np.int64)
-            order = np.random.default_rng(0).permutation(len(seen))
-            new = attention.train(now, seen[order], table["size"].to_numpy()[order], kinds)
-            flat = np.concatenate([new[k].ravel() for k in sorted(new)])
-            return pa.table({"part": pa.array(range(PARTS), pa.int32()), "weights": pa.array([x.tobytes() for x in np.array_split(flat, PARTS)], pa.binary())})
+    for turn in range(ROUNDS):
+        sent = texts.sparkSession.sparkContext.broadcast((model, classes))
+
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (now, kinds), past, seen = sent.value, {}, 0
+            rng = np.random.default_rng((turn, TaskContext.get().partitionId()))
+            for batch in batches:
+                for at in range(0, len(batch), 2000):
+                    cuts = [attention.cut(_sequence(x), attention.CONTEXT) for x in batch.column(0).slice(at, 2000).to_pylist()]
+                    windows, sizes = np.concatenate([w for w, _ in cuts]), np.concatenate([n for _, n in cuts])
+                    order = rng.permutation(len(windows))
+                    now, seen = attention.train(now, windows[order], sizes[order], kinds, past=past), seen + len(windows)
+            if seen:
+                flat = np.concatenate([now[k].ravel() for k in sorted(now)])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(range(PARTS), pa.int32()), pa.array([seen] * PARTS, pa.int64()),
+                    pa.array([x.tobytes() for x in np.array_split(flat, PARTS)], pa.binary())], names=["part", "seen", "weights"])
 
         def average(table: pa.Table) -> pa.Table:
-            total = sum(np.frombuffer(x, np.float32).astype(float) for x in table["weights"].to_pylist())
-            return pa.table({"part": table["part"][:1], "weights": pa.array([(total / len(table)).astype(np.float32).tobytes()], pa.binary())})
+            seen = table["seen"].to_pylist()
+            total = sum(n * np.frombuffer(x.as_py(), np.float32).astype(float) for n, x in zip(seen, table["weights"]))
+            return pa.table({"part": table["part"][:1], "weights": pa.array([(total / sum(seen)).astype(np.float32).tobytes()], pa.binary())})
 
-        dealt = rows.withColumn("group", F.pmod(F.xxhash64("window", F.lit(turn)), F.lit(groups)))
-        fitted = dealt.groupBy("group").applyInArrow(fit, "part int, weights binary")
+        fitted = texts.select("ids").mapInArrow(fit, "part int, seen bigint, weights binary")
         parts = fitted.groupBy("part").applyInArrow(average, "part int, weights binary").collect()
+        if not parts:
+            break  # no training texts
         flat, at = np.concatenate([np.frombuffer(bytes(r.weights), np.float32) for r in sorted(parts)]), 0
         for k in sorted(model):
             model[k] = flat[at:at + model[k].size].reshape(model[k].shape)

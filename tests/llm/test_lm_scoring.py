@@ -86,3 +86,11 @@ def test_context_tells_ids_of_a_class_apart():
     model = a.train(a.initial(classes), np.concatenate([w for w, _ in cuts]), np.concatenate([s for _, s in cuts]), classes, 8)
     scores = a.log_probabilities(model, [np.array([2, first, then]) for first in (11, 12) for then in (b, d)], classes)
     assert scores[0] > scores[1] + 0.5 and scores[3] > scores[2] + 0.5
+
+
+def test_every_training_text_shapes_the_model(spark):
+    ids = np.arange(10, 2010).reshape(50, 40)
+    texts = spark.createDataFrame([(row.astype("<u2").tobytes(),) for row in ids], "ids binary")
+    classes = a.frequency_classes(np.ones(2100))
+    moved = (lm_scoring.learn(texts, classes)["ids"] != a.initial(classes)["ids"]).any(axis=1)
+    assert moved[10:2010].all() and not moved[2010:].any()
