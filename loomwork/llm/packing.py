@@ -1,6 +1,7 @@
 """Packing documents into full training windows with lexical neighbours.
 
-Documents are dealt into shards of bounded size. Each shard is indexed by
+Documents are dealt into shards of bounded size by their most telling subwords,
+so likely neighbours meet however large the corpus is. Each shard is indexed by
 BM25; a seed document asks the index for unused neighbours, which fill the
 rest of its window. What doesn't fit opens the next window, so windows are
 full and texts that share words are learnt together.
@@ -12,38 +13,63 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loomwork.llm.common import staged
 from loomwork.llm.subwords import encoder
 
-#: UTF-8 bytes of text in a shard, on average.
+#: Bytes of ids in a shard, on average.
 SHARD_BYTES = 12 << 20
 #: A seed's most telling subwords that are looked up; BM25's constants.
 QUERY_TERMS, K1, B = 12, 1.2, 0.75
 
 
+def _postings(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Terms, the documents that hold them and how often, by term and document."""
+    # Sorting (term, document) pairs puts a term's postings side by side.
+    pairs = np.concatenate(docs).astype(np.uint64) << 32 | np.repeat(np.arange(len(docs), dtype=np.uint64), [len(d) for d in docs])
+    pairs.sort()
+    first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+    return (pairs[first] >> 32).astype(np.int64), (pairs[first] & 0xFFFFFFFF).astype(np.int64), np.diff(np.append(first, len(pairs)))
+
+
+def rarity_of(having: np.ndarray, docs: int) -> np.ndarray:
+    """BM25's weight of terms that so many of the documents have."""
+    return np.log1p((docs - having + 0.5) / (having + 0.5))
+
+
+def telling_terms(docs: list[np.ndarray], rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The most telling term of each document and the next one, or the same if it has no other."""
+    terms, holders, often = _postings(docs)
+    order = np.lexsort((terms, -rarity[terms] * often / (often + K1), holders))
+    first = np.searchsorted(holders[order], np.arange(len(docs)))
+    following = np.minimum(first + 1, np.append(first[1:], len(order)) - 1)
+    return terms[order[first]], terms[order[following]]
+
+
 class ShardIndex:
-    """BM25 postings over the subword ids of a shard's documents."""
+    """BM25 postings over the subword ids of a shard's documents.
+
+    ``rarity`` has each term's weight in the whole corpus; without it, the
+    shard is the corpus.
+    """
 
-    def __init__(self, docs: list[np.ndarray]) -> None:
+    def __init__(self, docs: list[np.ndarray], rarity: np.ndarray | None = None) -> None:
         self.docs = docs
         lengths = np.array([len(d) for d in docs])
-        # Sorting (term, document) pairs puts a term's postings side by side.
-        pairs = np.concatenate(docs).astype(np.uint64) << 32 | np.repeat(np.arange(len(docs), dtype=np.uint64), lengths)
-        pairs.sort()
-        first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
-        often = np.diff(np.append(first, len(pairs)))
-        terms, self.holders = (pairs[first] >> 32).astype(np.int64), (pairs[first] & 0xFFFFFFFF).astype(np.int64)
+        terms, self.holders, often = _postings(docs)
         self.bounds = np.searchsorted(terms, np.arange(terms[-1] + 2))
-        having = np.diff(self.bounds)
-        self.rarity = np.log1p((len(docs) - having + 0.5) / (having + 0.5))
+        self.having = np.diff(self.bounds)
+        self.rarity = rarity_of(self.having, len(docs)) if rarity is None else rarity
         norm = K1 * (1 - B + B * lengths / lengths.mean())
         self.weights = self.rarity[terms] * often * (K1 + 1) / (often + norm[self.holders])
 
     def neighbours(self, seed: int, free: np.ndarray, most: int) -> list[int]:
         """Free documents by falling score; those that share no telling term are left out."""
         terms = np.unique(self.docs[seed])
+        terms = terms[self.having[terms] > 1]  # the others lead to no other document
         scores = np.zeros(len(self.docs))
         for t in terms[np.argsort(-self.rarity[terms], kind="stable")[:QUERY_TERMS]]:
             held = slice(self.bounds[t], self.bounds[t + 1])
@@ -53,13 +79,13 @@ class ShardIndex:
         return [int(d) for d in best[np.argsort(-scores[best], kind="stable")] if scores[d] > 0]
 
 
-def pack(docs: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, int, int]]:
+def pack(docs: list[np.ndarray], window: int, rarity: np.ndarray | None = None) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces of a shard as (document, start, length, sequence, offset).
 
     All sequences are full but what is left at the end, which is cut into
     sequences whose lengths are powers of two and need no padding either.
     """
-    index, free = ShardIndex(docs), np.ones(len(docs), bool)
+    index, free = ShardIndex(docs, rarity), np.ones(len(docs), bool)
     left = int(sum(map(len, docs)))
     sequence, offset, room = 0, 0, min(window, 1 << left.bit_length() - 1) if left < window else window
     queue: list[int] = []
@@ -88,6 +114,60 @@ def pack(docs: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, i
                     need -= len(docs[d])
 
 
+def _shards(coded: DataFrame, vocabulary: int) -> tuple[DataFrame, np.ndarray]:
+    """``coded`` with a ``shard`` for each document, and the rarity of each id.
+
+    Documents with the same most telling term lie together. Terms with more
+    than a shard are divided by the next term, and what is still too large at
+    random. The driver gets a number for each id and for each such division.
+    """
+    most = SHARD_BYTES
+
+    def sums(run, size: int) -> np.ndarray:
+        """Totals of what ``run`` counts for each of ``size`` places in lists of documents."""
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(size)
+            for batch in batches:
+                for at in range(0, len(batch), 500):
+                    total += run([np.frombuffer(x, "<u4") for x in batch.column(0).slice(at, 500).to_pylist()])
+            found = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found].astype(np.int64))], names=["place", "n"])
+
+        result = np.zeros(size)
+        for place, n in coded.select("ids").mapInArrow(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n")).collect():
+            result[place] = n
+        return result
+
+    def sizes(docs: list[np.ndarray]) -> np.ndarray:
+        return np.array([4 * len(d) for d in docs])
+
+    having = sums(lambda docs: np.bincount(_postings(docs)[0], minlength=vocabulary), vocabulary)
+    rarity = rarity_of(having, coded.count())
+    telling = np.where(having > 1, rarity, 0)  # a term of one document brings none together
+    weight = sums(lambda docs: np.bincount(telling_terms(docs, telling)[0], sizes(docs), vocabulary), vocabulary)
+    parts = np.where(weight > most, 16 * np.ceil(weight / most), 1).astype(np.int64)
+    base = np.cumsum(parts) - parts
+
+    def places(docs: list[np.ndarray]) -> np.ndarray:
+        first, following = telling_terms(docs, telling)
+        return base[first] + following * 2654435761 % 2 ** 32 % parts[first]
+
+    weight = sums(lambda docs: np.bincount(places(docs), sizes(docs), parts.sum()), int(parts.sum()))
+    before = np.cumsum(weight) - weight
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                place = places([np.frombuffer(x, "<u4") for x in part.column(1).to_pylist()])
+                spread = np.where(weight[place] > most, rng.random(len(place)) * weight[place], 0)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(((before[place] + spread) // most).astype(np.int64))], names=["key", "ids", "shard"])
+
+    kind = coded.schema["key"].dataType.simpleString()
+    return coded.mapInArrow(deal, f"key {kind}, ids binary, shard bigint"), rarity
+
+
 def packed_sequences(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", end: int = 2, window: int = 4096) -> DataFrame:
     """Pack every document, whole, into sequences of at most ``window`` ids.
 
@@ -99,24 +179,29 @@ def packed_sequences(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
     columns are ignored.
     """
     plain = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    size = plain.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
-    shards = 1 + size // SHARD_BYTES
     kind = docs.schema[key].dataType.simpleString()
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder, last = encoder(tokenizer), np.array([end], "<u4").tobytes()
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                ids = [x + last for x in coder.encode(part.column(1).to_pylist())]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["key", "ids"])
+
+    coded = staged(plain.mapInArrow(encode, f"key {kind}, ids binary"), "coded")
+    dealt, rarity = _shards(coded, max(encoder(tokenizer).tokenizer.get_vocab_size(), end + 1))
+
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("key", "ascending"), ("text", "ascending")])
+        table = table.sort_by([("key", "ascending"), ("ids", "ascending")])
         shard = table["shard"][0].as_py()
-        texts = table["text"].to_pylist()
-        coded = encoder(tokenizer)
-        ids = [np.frombuffer(x, "<u4") for k in range(0, len(texts), 500) for x in coded.encode(texts[k:k + 500])]
-        ids = [np.append(x, np.uint32(end)).astype("<u4") for x in ids]
-        doc, start, length, sequence, offset = map(list, zip(*pack(ids, window)))
+        ids = [np.frombuffer(x, "<u4") for x in table["ids"].to_pylist()]
+        doc, start, length, sequence, offset = map(list, zip(*pack(ids, window, rarity)))
         pieces = [ids[d][a:a + n].tobytes() for d, a, n in zip(doc, start, length)]
         return pa.table({
             "key": table["key"].take(pa.array(doc)), "start": pa.array(start, pa.int64()), "length": pa.array(length, pa.int64()),
             "ids": pa.array(pieces, pa.binary()), "doc_tokens": pa.array([len(ids[d]) for d in doc], pa.int64()),
             "sequence_id": pa.array([shard << 32 | s for s in sequence], pa.int64()), "offset": pa.array(offset, pa.int64())})
 
-    dealt = plain.withColumn("shard", F.pmod(F.xxhash64("key", "text"), F.lit(shards)))
     return (dealt.groupBy("shard").applyInArrow(run, f"key {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
             .withColumnRenamed("key", key))

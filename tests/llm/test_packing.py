@@ -45,3 +45,22 @@ def test_neighbours_share_words():
         windows.setdefault(sequence, []).append((doc % 5, size))
     same = sum(max(sum(n for t, n in w if t == k) for k in range(5)) for w in windows.values())
     assert same > 0.75 * sum(map(len, docs))
+
+
+def test_neighbours_meet_across_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_BYTES", 3000)
+    rng = np.random.default_rng(1)
+    names = ["volcano", "penguin", "violin", "cathedral", "tomato", "glacier", "submarine", "parliament"]
+    plain = "the of and to in is was for on that with as it by at from his an were are".split()
+    rows = [(i, " ".join([*rng.choice(plain, 30), *[names[i % 8]] * 4])) for i in range(400)]
+    pieces = packing.packed_sequences(spark.createDataFrame(rows, "doc_id int, text string"), TOKENIZER, window=256).toPandas()
+    assert pieces["doc_id"].nunique() == 400
+    shards = pieces.groupby(pieces["sequence_id"] // 2 ** 32)
+    assert len(shards) > 8 and shards["length"].sum().max() * 4 < 3 * 3000
+    topics = pieces.assign(topic=pieces["doc_id"] % 8).groupby(["sequence_id", "topic"])["length"].sum()
+    assert topics.groupby("sequence_id").max().sum() > 0.8 * pieces["length"].sum()
+
+
+def test_subwords_of_one_document_dont_hide_its_neighbours():
+    docs = [np.array([*range(100, 130), 5, 6]), np.array([*range(200, 230), 7, 8]), np.array([5, 6, 9])]
+    assert packing.ShardIndex(docs).neighbours(0, np.array([False, True, True]), 16) == [2]
