@@ -2,8 +2,8 @@
 
 Templates are indexed by word and place. A text's rarest licence words look up
 the templates that have them, and the difference of both places says where the
-template would lie in the text. Places on which several words agree are then
-compared word by word, and the template's key phrases must all be there.
+template would lie in the text. There both are compared word by word, in order, with a
+few words more or less, and the template's key phrases must all be there.
 """
 
 from __future__ import annotations
@@ -37,9 +37,10 @@ TEMPLATES = (
      ("with or without fee",)),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", ("mozilla public license v 2 0",)),
 )
-#: Rarest licence words of a text that are looked up, and the share of a
-#: template's words that must stand in their places.
-RARE_WORDS, LEAST_MATCH = 8, 0.8
+#: Rarest licence words of a text that are looked up, the share of a template's
+#: words that must be there in order, and how far added or missing words may
+#: shift them.
+RARE_WORDS, LEAST_MATCH, SHIFT = 8, 0.8, 4
 
 _NO_WORD = bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 _TO_SPACE = bytes.maketrans(_NO_WORD, b" " * len(_NO_WORD))
@@ -60,6 +61,21 @@ def _places(words: list[bytes], phrase: list[bytes], last: bytes) -> list[int]:
     return found
 
 
+def _in_order(own: list[bytes], text: list[bytes], start: int) -> int:
+    """Most words of ``own`` that ``text`` has in order, each within ``SHIFT`` of its place after ``start``."""
+    best = [0] * (len(text) + 1)  # by how much of the text is used
+    for place, word in enumerate(own):
+        low, high = max(start + place - SHIFT, 0), min(start + place + SHIFT + 1, len(text))
+        before = best[low] if low < high else 0
+        for at in range(low, high):
+            here = best[at + 1]
+            best[at + 1] = max(here, best[at], before + (text[at] == word))
+            before = here
+        if low < high:
+            best[high:] = [max(best[high], x) for x in best[high:]]
+    return best[-1]
+
+
 class LicenceIndex:
     """Templates by word and place. ``holders`` says how many texts of the corpus have a word."""
 
@@ -88,8 +104,11 @@ class LicenceIndex:
         labels, best = set(), 0.0
         for t, start in votes:
             label, own, keys = self.templates[t]
-            text = words[max(start, 0):max(start + len(own), 0)]
-            share = sum(a == b for a, b in zip(text, own[max(-start, 0):])) / len(own)
+            low = max(start - SHIFT, 0)
+            text = words[low:max(start + len(own) + SHIFT, 0)]
+            if len(own) - sum((Counter(own) - Counter(text)).values()) < LEAST_MATCH * len(own):
+                continue  # too few of its words, in whatever order
+            share = _in_order(own, text, start - low) / len(own)
             if share >= LEAST_MATCH and all(any(text[i:i + len(k)] == k for i in range(len(text))) for k in keys):
                 labels.add(label)
                 best = max(best, share)
