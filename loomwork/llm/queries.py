@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.llm import embedding_dedup, license_scan, lm_scoring, packing, personal_data, quality_rules, secret_scan, simhash, source_mixing, warc_bundles
+from loomwork.llm import decontamination, embedding_dedup, license_scan, lm_scoring, packing, personal_data, quality_rules, secret_scan, simhash, source_mixing, warc_bundles
 from loomwork.session import scratch_path
 from loomwork.tables import read_table
 
@@ -97,3 +97,21 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the training mix takes from every document."""
     taken = source_mixing.mix(read_table(spark, folder, "documents"))
     return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is text of the benchmark, and of which items."""
+    found = decontamination.find_benchmark_text(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def run_digest(found: DataFrame) -> DataFrame:
+    """Of each text's periodic runs: how many, the one that repeats most often, and digests of all and of the text without them."""
+    longer = lambda best, r: F.when(r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best)
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), longer)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("best", best)
+            .select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
