@@ -125,6 +125,8 @@ def runs_of(texts: list[np.ndarray]) -> list[np.ndarray]:
     symbols, starts, ends = joined(order)
     places, periods = grid_candidates(symbols, ends, ends - starts)
     text = np.searchsorted(ends, places)
+    inside = places + periods < ends[text]  # others compare two texts
+    places, periods, text = places[inside], periods[inside], text[inside]
     held, text_now = np.unique(text, return_inverse=True)
     if not len(held):
         return found

@@ -45,6 +45,11 @@ def test_periodic_texts_match_brute_force():
     assert sum(map(len, want)) > 30 and [list(map(tuple, r.tolist())) for r in got] == want
 
 
+def test_equal_words_at_equal_distances_in_different_texts():
+    texts = [np.array([7 if i % 5 == 0 else 100 * t + i for i in range(t, t + 39)], np.int32) for t in range(30)]
+    assert all(len(r) == 0 for r in p.runs_of(texts))
+
+
 def test_agreement_is_exact():
     rng = np.random.default_rng(6)
     text = np.concatenate([rng.integers(0, 2, 300), np.zeros(200, int), np.tile(rng.integers(0, 3, 17), 12), [9]])
