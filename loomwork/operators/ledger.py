@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_AS_OF = dt.datetime(2026, 9, 30, tzinfo=dt.timezone.utc)
@@ -125,3 +125,29 @@ def health_overview(ledger: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Da
     names = ["runs_ok_24h", "runs_failed_24h", "runs_running", "runs_requested", "latest_pull_version", "ledger_rows"]
     pairs = F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("bigint").alias("value")) for n in names])
     return agg.select(F.explode(pairs).alias("m")).select("m.metric", "m.value")
+
+
+def feed_consumer_progress(ledger: DataFrame) -> DataFrame:
+    """How far each environment's storefront has caught up with the catalog feed.
+
+    A successful reconcile (full or delta) reports the version it caught up to.
+    ``progress`` is the greatest one and never moves back; ``reached_at`` is when
+    it was first reached. A reconcile below an earlier one is a fallback.
+    ``behind`` is how many versions the latest successful pull is ahead.
+
+    The greatest earlier version is a running maximum. It is taken within each
+    day, and over the days' maxima, so no task reads a whole environment.
+    """
+    done = (ledger.where((F.col("status") == "success") & F.lower("op").isin("full-sync", "delta-sync")
+                         & F.col("refresh_version").isNotNull() & F.col("finished_at").isNotNull())
+            .select("env", "id", "finished_at", "refresh_version", F.to_date("finished_at").alias("day")))
+    earlier = Window.partitionBy("env", "day").orderBy("finished_at", "id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = Window.partitionBy("env").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = done.groupBy("env", "day").agg(F.max("refresh_version").alias("top")).withColumn("top_before", F.max("top").over(earlier_days))
+    runs = done.withColumn("so_far", F.max("refresh_version").over(earlier)).join(days, ["env", "day"])
+    best = F.min_by(F.struct("refresh_version", "finished_at"), F.struct(-F.col("refresh_version"), "finished_at"))
+    pulled = F.max(F.when((F.col("status") == "success") & (F.lower("op") == "pull"), F.col("refresh_version")))
+    latest = ledger.agg(pulled).first()[0] or 0
+    return (runs.groupBy("env").agg(best.alias("best"), F.count_if(F.col("refresh_version") < F.greatest("so_far", "top_before")).alias("fallbacks"))
+            .select("env", F.col("best.refresh_version").alias("progress"), F.col("best.finished_at").alias("reached_at"), "fallbacks",
+                    F.greatest(F.lit(latest) - F.col("best.refresh_version"), F.lit(0)).alias("behind")))

@@ -1,63 +1,17 @@
-"""Batch overlay work: design resolution, legacy import, bulk apply and
-undo, staged change sets with drift detection."""
+"""Batch overlay work: legacy import, bulk apply and undo, staged change sets
+with drift detection."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomwork.functions.text import is_json
+from loomwork.operators.designs import design_candidates
 from loomwork.operators.overlay import GROUP, KEY, DEFAULT_AS_OF, assignment_diff
 
-# Design resolution --------------------------------------------------------------
-
-
-def logo_ref(code: Column) -> Column:
-    """Design reference of a logo code: leading letters/digits, upper case
-    ('D38346-B' → 'D38346')."""
-    base = F.regexp_extract(F.coalesce(code, F.lit("")), r"(?s)([^/]*)$", 1)
-    return F.upper(F.regexp_extract(base, r"^([A-Za-z0-9]*)", 1))
-
-
-def store_customer(store: Column) -> Column:
-    """Customer number of a store code ('S_000123' → '000123')."""
-    return F.when(store.startswith("S_"), F.substring(store, 3, 1 << 20)).otherwise(store)
-
-
-def design_index(assignment: DataFrame) -> DataFrame:
-    """Designs and colour schemes in use, with their owner: the customer of
-    the only store using the design, or null for designs shared by stores."""
-    owners = (assignment.groupBy("design_id")
-              .agg(F.count_distinct("fdm4_store").alias("stores"), F.min("fdm4_store").alias("store")))
-    owners = owners.select("design_id", F.when(F.col("stores") == 1, store_customer(F.col("store"))).alias("owner"))
-    schemes = assignment.select("design_id", "color_scheme_id").distinct()
-    return schemes.join(owners, "design_id")
-
-
-def design_candidates(requests: DataFrame, index: DataFrame) -> DataFrame:
-    """Per request (fdm4_store, design_ref, color_scheme_id): the first
-    non-empty candidate level — 1 owned exact scheme, 2 owned any scheme,
-    3 unowned exact, 4 unowned any — and its designs; designs owned by
-    another customer are never candidates."""
-    idx = index.select(F.col("design_id").alias("i_design"), F.col("color_scheme_id").alias("i_scheme"),
-                       F.col("owner").alias("i_owner"))
-    j = requests.join(idx, requests["design_ref"] == idx["i_design"])
-    mine = F.col("i_owner") == store_customer(F.col("fdm4_store"))
-    exact = F.col("i_scheme").eqNullSafe(F.col("color_scheme_id"))
-    level = (F.when(mine & exact, 1).when(mine, 2).when(F.col("i_owner").isNull() & exact, 3)
-             .when(F.col("i_owner").isNull(), 4))
-    lv = j.withColumn("level", level).where(F.col("level").isNotNull())
-    keys = ["fdm4_store", "design_ref", "color_scheme_id"]
-    best = lv.groupBy(*keys).agg(F.min("level").alias("best"))
-    cands = (lv.join(best, keys).where(F.col("level") == F.col("best"))
-             .groupBy(*keys, "best").agg(F.array_sort(F.collect_set("i_design")).alias("candidates")))
-    out = requests.select(*keys).distinct().join(cands, keys, "left")
-    return out.select(*keys, F.col("best").alias("level"),
-                      F.coalesce("candidates", F.array().cast("array<string>")).alias("candidates"),
-                      (F.size(F.coalesce("candidates", F.array())) == 1).alias("resolved"))
-
-
 # Legacy NDJSON import ----------------------------------------------------------------
 
 IMPORT_SCHEMA = ("store string, style string, color string, option_row string, position string, design string, "
@@ -95,7 +49,7 @@ def overlay_import(lines: DataFrame, style_color: DataFrame, existing: DataFrame
     needs an active primary in the table or an earlier valid primary line.
     """
     parsed = lines.withColumn("j", F.from_json("line", IMPORT_SCHEMA))
-    ok_json = F.try_parse_json("line").isNotNull()
+    ok_json = is_json("line")
     def t(c):
         return F.trim(F.col(f"j.{c}"))
 
@@ -159,24 +113,24 @@ def overlay_import(lines: DataFrame, style_color: DataFrame, existing: DataFrame
 
 # Bulk apply and undo ------------------------------------------------------------------
 
-def bulk_apply(assignment: DataFrame, targets: DataFrame, logo: dict, batch_id: str, actor: str,
+def bulk_apply(assignment: DataFrame, targets: DataFrame, logo: dict, art: DataFrame, batch_id: str, actor: str,
                as_of: dt.datetime = DEFAULT_AS_OF):
     """Apply one logo as the primary (option row 1, position 1) of many
     (store, style, colour) targets, choosing the design per store with
-    ``design_candidates``; targets without exactly one candidate are skipped.
+    ``design_candidates`` over ``art``, the design library's art files; targets
+    without exactly one candidate are skipped.
 
     Returns (new_table, batch_rows) where batch_rows keep the before and after
     row of every written slot, for ``bulk_undo``.
     """
-    index = design_index(assignment)
     req = targets.select("fdm4_store", F.lit(logo["design_ref"]).alias("design_ref"),
                          F.lit(logo["color_scheme_id"]).alias("color_scheme_id")).distinct()
-    cands = design_candidates(req, index).where(F.col("resolved")).select(
+    cands = design_candidates(req, art).where(F.col("resolved")).select(
         "fdm4_store", F.col("candidates")[0].alias("design_id"))
     t = targets.select("fdm4_store", "product_style", "garment_color_code").distinct().join(cands, "fdm4_store")
     ts = F.lit(as_of).cast("timestamp")
     after = t.select("fdm4_store", "product_style", "garment_color_code", "design_id",
-                     F.col("design_id").alias("logo_code"), F.lit(logo["color_scheme_id"]).alias("color_scheme_id"),
+                     F.lit(logo.get("logo_code", logo["design_ref"])).alias("logo_code"), F.lit(logo["color_scheme_id"]).alias("color_scheme_id"),
                      F.lit(logo.get("location", "")).alias("location"), F.lit(logo.get("background", "")).alias("background"),
                      F.lit(logo.get("image_url", "")).alias("image_url"), F.lit(actor).alias("updated_by"),
                      F.lit(None).cast("string").alias("name_override"), F.lit(None).cast("string").alias("catalog_id"),

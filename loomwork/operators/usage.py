@@ -53,6 +53,43 @@ def session_history_budget(messages: DataFrame, max_rows: int = 20, max_bytes: i
                       "bytes", (F.col("total") > F.col("kept")).alias("truncated"))
 
 
+#: Turns of a session that are paired in one task.
+STRETCH = 1000
+
+
+def session_replay(messages: DataFrame, max_exchanges: int = 20, max_bytes: int = 16384) -> DataFrame:
+    """Newest complete exchanges per session within both budgets, oldest first.
+
+    An exchange is a ``user`` row followed by an ``assistant`` row, both with a
+    text, in the order of turn, role and text. Exact repeats of a row count
+    once; other rows don't appear and use no budget. The first exchange that
+    doesn't fit ends the history, so what is kept is always the newest.
+
+    Sessions are cut into stretches of turns, and the last row of each looks at
+    the first one of the next, so a very long session is shared by many tasks.
+    """
+    stretch = ["conv_id", "stretch"]
+    by_text = Window.partitionBy(*stretch).orderBy("turn", "role", "text")
+    row = F.struct("turn", "role", "text")
+    rows = (messages.select("conv_id", "turn", "role", "text", F.floor(F.col("turn") / STRETCH).alias("stretch"))
+            .withColumn("repeated", row.eqNullSafe(F.lag(row).over(by_text))).withColumn("n", F.row_number().over(by_text))
+            .where(~F.col("repeated")).select(*stretch, "n", F.struct("turn", "role", F.octet_length("text").cast("bigint").alias("bytes")).alias("row")))
+    firsts = rows.groupBy(*stretch).agg(F.min_by("row", "n").alias("first"))
+    firsts = firsts.select(*stretch, F.lead("first").over(Window.partitionBy("conv_id").orderBy("stretch")).alias("beyond"))
+    pairs = (rows.withColumn("next", F.lead("row").over(Window.partitionBy(*stretch).orderBy("n")))
+             .withColumnRenamed("conv_id", "c").withColumnRenamed("stretch", "s")
+             .join(firsts, F.col("c").eqNullSafe(F.col("conv_id")) & F.col("s").eqNullSafe(F.col("stretch")))
+             .withColumn("next", F.coalesce("next", "beyond"))
+             .where("row.role = 'user' and next.role = 'assistant' and row.bytes is not null and next.bytes is not null")
+             .select("conv_id", "stretch", "n", F.col("row.turn").alias("user_turn"), F.col("next.turn").alias("assistant_turn"),
+                     (F.col("row.bytes") + F.col("next.bytes")).alias("bytes")))
+    newest = Window.partitionBy("conv_id").orderBy(F.desc("stretch"), F.desc("n"))
+    kept = (pairs.withColumn("place", F.row_number().over(newest)).where(F.col("place") <= max_exchanges)
+            .withColumn("total", F.sum("bytes").over(newest.rowsBetween(Window.unboundedPreceding, 0))).where(F.col("total") <= max_bytes))
+    oldest = Window.partitionBy("conv_id").orderBy(F.desc("place"))
+    return kept.select("conv_id", F.row_number().over(oldest).alias("position"), "user_turn", "assistant_turn", "bytes")
+
+
 def reservation_expiry(reservations: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Settle token reservations at ``as_of``.
 

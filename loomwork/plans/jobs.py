@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.operators import (color_class, content, feeds, ledger, overlay, overlay_batch, pricing, projection,
+from loomwork.operators import (color_class, content, designs, feeds, ledger, overlay, pricing, projection,
                                 reports, retention, rules, state, stock, usage)
 from loomwork.sources import inventory
 from loomwork.plans import refresh
@@ -306,11 +306,10 @@ def color_class_seed(spark: SparkSession, base: str) -> DataFrame:
 
 def design_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Resolve every logo in use: each slot's (store, design reference of its
-    logo code, colour scheme) against the design index."""
-    a = _snap(spark, base)["logo_assignment"]
-    requests = a.select("fdm4_store", overlay_batch.logo_ref(F.col("logo_code")).alias("design_ref"),
-                        "color_scheme_id").distinct()
-    return overlay_batch.design_candidates(requests, overlay_batch.design_index(a))
+    logo code, colour scheme) against the design library."""
+    s = _snap(spark, base)
+    requests = s["logo_assignment"].select("fdm4_store", designs.logo_ref(F.col("logo_code")).alias("design_ref"), "color_scheme_id")
+    return designs.design_candidates(requests, designs.art_files(s["design_master"]))
 
 
 def retention_prune(spark: SparkSession, base: str) -> DataFrame:

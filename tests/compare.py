@@ -21,7 +21,7 @@ def data_dir(sf: str) -> str:
 def duck(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in sorted(set(ALL_TABLES) | {"events", "conversations"}):
+    for name in sorted(set(ALL_TABLES) | {"events", "conversations", "admin_record", "config_record", "content_record", "design_master"}):
         path = Path(base) / f"{name}.parquet"
         if path.exists():
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
