@@ -24,6 +24,7 @@ VALUE_COLUMNS = ["design_id", "logo_code", "color_scheme_id", "location", "backg
                  "active", "updated_at"]
 # Scope limit of one edit command: larger scopes are rejected, not truncated.
 MAX_COMMAND_ROWS = 2000
+URL_PATTERN = r"^https?://[A-Za-z0-9.-]+(:[0-9]+)?(/[^\s#]*)?$"
 DEFAULT_AS_OF = dt.datetime(2026, 9, 30, tzinfo=dt.timezone.utc)
 
 
@@ -175,11 +176,13 @@ def csv_unescape(c: Column) -> Column:
     return F.when(c.startswith("'"), F.substring(c, 2, 1 << 30)).otherwise(c)
 
 
-def csv_export(assignment: DataFrame) -> DataFrame:
+def csv_export(assignment: DataFrame, columns: list[str] = CSV_COLUMNS) -> DataFrame:
+    """The overlay as text that spreadsheets don't execute, in slot order. An edited file can
+    be imported again if it has all ``columns`` of the table."""
     types = dict(assignment.dtypes)
-    cols = [csv_escape(render_text(F.col(c), types[c])).alias(c) for c in CSV_COLUMNS]
+    cols = [csv_escape(render_text(F.col(c), types[c])).alias(c) for c in columns]
     return assignment.select(*cols, *[F.col(c).alias(f"_o_{c}") for c in KEY]) \
-        .orderBy(*[f"_o_{c}" for c in KEY]).select(*CSV_COLUMNS)
+        .orderBy(*[f"_o_{c}" for c in KEY]).select(*columns)
 
 
 def write_csv_export(export: DataFrame, path: str) -> None:

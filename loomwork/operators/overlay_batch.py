@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from loomwork.functions.text import is_json
 from loomwork.operators.designs import design_candidates
-from loomwork.operators.overlay import GROUP, KEY, DEFAULT_AS_OF, assignment_diff
+from loomwork.operators.overlay import GROUP, KEY, DEFAULT_AS_OF, URL_PATTERN, assignment_diff
 
 # Legacy NDJSON import ----------------------------------------------------------------
 
 IMPORT_SCHEMA = ("store string, style string, color string, option_row string, position string, design string, "
                  "scheme string, location string, background string, image_url string")
-URL_PATTERN = r"^https?://[A-Za-z0-9.-]+(:[0-9]+)?(/[^\s#]*)?$"
 
 
 def read_ndjson(spark, path: str) -> DataFrame:

@@ -7,10 +7,14 @@ and returns what it did.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loomwork.operators import change_sets, designs, ledger, projection, usage
+from loomwork.operators import change_sets, designs, impact, ledger, mix, overlay_csv, projection, usage
 from loomwork.operators import content_apply as content_changes
+from loomwork.operators import json_profile as profile
 from loomwork.session import scratch_path, staged
 from loomwork.sources.generations import publish
 from loomwork.tables import Snapshot, read_table
@@ -65,6 +69,47 @@ def assignment_validate(spark: SparkSession, base: str, root: str | None = None)
         "slot_check": checked.select("command_id", "known", "reason"), "import_report": checked.where("reason is not null")})
 
 
+def csv_import(spark: SparkSession, base: str, path: str, root: str | None = None) -> DataFrame:
+    """Import edited overlay CSV files; writes each line's result and the new overlay table."""
+    s = Snapshot(spark, base)
+    lines = staged(overlay_csv.read_overlay_csv(spark, path, s["logo_assignment"].columns), "csv_lines")
+    live = staged(designs.live_slots(projection.desired_set(s)), "live_slots")
+    report, table = overlay_csv.csv_import(lines, s["logo_assignment"], live, s["design_master"])
+    return _published(spark, root, "csv_import", {"import_report": report, "logo_assignment": table})
+
+
 def bulk_preview(spark: SparkSession, base: str) -> DataFrame:
     s = Snapshot(spark, base)
     return designs.bulk_preview(projection.desired_set(s), s["logo_assignment"], _rows(spark, base, "config_record", "color_class"), s["design_master"])
+
+
+def stock_rule_impact(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Also writes the active rules that match no style."""
+    s = Snapshot(spark, base)
+    report, unmatched = impact.stock_rule_impact(s["erp_style"], _rows(spark, base, "config_record", "stock_rule"), projection.desired_set(s))
+    return _published(spark, root, "stock_rule_impact", {"stock_rule_impact": report, "unmatched_stock_rule": unmatched})
+
+
+def sync_exclusion_impact(spark: SparkSession, base: str) -> DataFrame:
+    return impact.sync_exclusion_impact(_rows(spark, base, "config_record", "sync_exclusion"), projection.desired_set(Snapshot(spark, base)))
+
+
+def color_directory(spark: SparkSession, base: str) -> DataFrame:
+    return impact.color_directory(_rows(spark, base, "config_record", "color_class"), projection.desired_set(Snapshot(spark, base)))
+
+
+def mix_seed(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Give stores that follow the catalog a list of their own; writes the entries, then the modes."""
+    stores = _rows(spark, base, "config_record", "mix_store")
+    offered = staged(mix.mix_candidates(projection.desired_set(Snapshot(spark, base)), stores), "mix_candidates")
+    lists, items, modes = impact.mix_seed(stores, _rows(spark, base, "admin_record", "mix_item"), offered)
+    refused = stores.where("active and mode = 'all'").join(lists, "fdm4_store", "left_anti")
+    return _published(spark, root, "mix_seed", {"seeded_list": lists, "refused_store": refused, "mix_item": items, "mix_store": modes})
+
+
+def json_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Key paths of every column that holds JSON text."""
+    lines = _rows(spark, base, "admin_record", "overlay_line")
+    sources = [(read_table(spark, base, t), c, f"{t}.{c}") for t, c in (("catalog_detail", "detail_value"), ("content_event", "payload"), ("sync_run", "payload"))]
+    profiles = [profile.json_profile(df, column).select(F.lit(name).alias("source"), "*") for df, column, name in [*sources, (lines, "line", "admin_record.overlay_line.line")]]
+    return reduce(DataFrame.union, profiles)
