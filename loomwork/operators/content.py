@@ -156,7 +156,7 @@ def content_changes(events: DataFrame, item: DataFrame) -> DataFrame:
               .when(F.col("held_style").isNull(), "add_variant")
               .when(F.col("wanted_color").isNull(), None)
               .when(F.col("held_color").isNull(), "fill_color")
-              .when(F.lpad("held_color", 4, "0") != F.lpad("wanted_color", 4, "0"), "fix_color"))
+              .when(F.ltrim("held_color", F.lit("0")) != F.ltrim("wanted_color", F.lit("0")), "fix_color"))
     lane = F.when(F.col("change") == "fill_color", "auto").when(F.col("change") == "fix_color", "review").otherwise("decide")
     planned = both.withColumn("change", change).where("change is not null").withColumn("lane", lane)
     whole = F.col("change") == "add_product"

@@ -90,16 +90,37 @@ def session_replay(messages: DataFrame, max_exchanges: int = 20, max_bytes: int
     return kept.select("conv_id", F.row_number().over(oldest).alias("position"), "user_turn", "assistant_turn", "bytes")
 
 
-def reservation_expiry(reservations: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Settle token reservations at ``as_of``.
+def settled(reservations: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Reservations with ``outcome``, set for those that are still reserved past their expiry at ``as_of``.
 
-    One still reserved when it expires keeps its tokens if its work started
-    in time (``retained``) and gives them back otherwise (``released``). Others,
-    settled or not yet expired, keep their status.
+    One whose work started may have cost tokens and is ``retained``; others are
+    ``released``. An outcome that is there already stays.
     """
-    now = F.lit(as_of.replace(tzinfo=None)).cast("timestamp")
-    due = (F.col("status") == "reserved") & (F.col("expires_at") <= now)
-    started = F.coalesce(F.col("started_at") <= F.col("expires_at"), F.lit(False))
-    settled = F.when(~due, F.col("status")).when(started, "retained").otherwise("released")
-    return reservations.select("reservation_id", "user_id", "reserved_tokens", F.coalesce(settled, "status").alias("status"), due.alias("settled_now"))
+    due = (F.col("status") == "reserved") & (F.col("expires_at") < F.lit(as_of.replace(tzinfo=None)).cast("timestamp"))
+    outcome = F.when(due, F.when(F.col("started_at").isNotNull(), "retained").otherwise("released"))
+    known = F.col("outcome") if "outcome" in reservations.columns else F.lit(None).cast("string")
+    return reservations.withColumn("outcome", F.coalesce(known, outcome))
 
+
+def settlements(reservations: DataFrame) -> DataFrame:
+    """What each settled reservation costs."""
+    charged = F.when(F.col("outcome") == "retained", F.col("reserved_tokens")).otherwise(0)
+    return reservations.where("outcome is not null").select("reservation_id", "user_id", "outcome", charged.alias("charged_tokens"))
+
+
+def reservation_expiry(reservations: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Settle expired reservations and give the tokens of released ones back.
+
+    Returns the settlements, all reservations afterwards (``retained``, or
+    ``reconciled`` with no tokens if released; others unchanged), and the tokens
+    that each user's days and all users' months (null user) then hold.
+    """
+    rows = settled(reservations, as_of)
+    status = F.when(F.col("outcome") == "released", "reconciled").otherwise(F.coalesce("outcome", "status"))
+    after = (rows.withColumn("status", status).withColumn("reserved_tokens", F.when(F.col("outcome") == "released", 0).otherwise(F.col("reserved_tokens")))
+             .drop("outcome"))
+    days = after.groupBy("user_id", F.date_trunc("day", "created_at").alias("start")).agg(F.sum("reserved_tokens").alias("tokens"))
+    months = days.groupBy(F.date_trunc("month", "start").alias("start")).agg(F.sum("tokens").alias("tokens"))
+    held = (days.select(F.lit("day").alias("period"), "user_id", "start", "tokens")
+            .unionByName(months.select(F.lit("month").alias("period"), F.lit(None).cast("bigint").alias("user_id"), "start", "tokens")))
+    return settlements(rows), after, held

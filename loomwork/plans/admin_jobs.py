@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loomwork.operators import change_sets, designs, impact, ledger, mix, overlay_csv, projection, usage
 from loomwork.operators import content_apply as content_changes
 from loomwork.operators import json_profile as profile
+from loomwork.operators.overlay import DEFAULT_AS_OF
 from loomwork.session import scratch_path, staged
 from loomwork.sources.generations import publish
 from loomwork.tables import Snapshot, read_table
@@ -113,3 +114,9 @@ def json_profile(spark: SparkSession, base: str) -> DataFrame:
     sources = [(read_table(spark, base, t), c, f"{t}.{c}") for t, c in (("catalog_detail", "detail_value"), ("content_event", "payload"), ("sync_run", "payload"))]
     profiles = [profile.json_profile(df, column).select(F.lit(name).alias("source"), "*") for df, column, name in [*sources, (lines, "line", "admin_record.overlay_line.line")]]
     return reduce(DataFrame.union, profiles)
+
+
+def reservation_expiry(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Settle expired token reservations; writes all reservations and the tokens that days and months then hold."""
+    report, table, held = usage.reservation_expiry(_rows(spark, base, "admin_record", "quota_reservation"), DEFAULT_AS_OF)
+    return _published(spark, root, "reservation_expiry", {"settlement": report, "quota_reservation": table, "quota_usage": held})

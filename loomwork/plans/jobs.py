@@ -281,11 +281,6 @@ def session_history_budget(spark: SparkSession, base: str) -> DataFrame:
     return usage.session_history_budget(read_table(spark, base, "conversations"))
 
 
-def reservation_expiry(spark: SparkSession, base: str) -> DataFrame:
-    kept = read_table(spark, base, "admin_record").where("quota_reservation is not null")
-    return usage.reservation_expiry(kept.select("quota_reservation.*"), overlay.DEFAULT_AS_OF)
-
-
 # Sources ----------------------------------------------------------------------
 
 def source_inventory(spark: SparkSession, base: str) -> DataFrame:

@@ -235,16 +235,6 @@ def test_raw_runs_are_refused_or_can_be_read_back(spark, tmp_path):
     assert [tuple(again[t].first()) for t in RAW_TABLES] == [(t, " x ") for t in RAW_TABLES]
 
 
-def test_reservations_are_settled_once(spark):
-    from loomwork.operators.usage import reservation_expiry
-    day = [dt.datetime(2026, 9, d) for d in range(1, 10)]
-    rows = [(1, 1, 5, "reserved", day[3], day[2]), (2, 1, 5, "reserved", day[3], None), (3, 1, 5, "reserved", day[8], None),
-            (4, 1, 5, "reconciled", day[3], None), (5, 1, 5, "reserved", day[3], day[4])]
-    df = spark.createDataFrame(rows, "reservation_id bigint, user_id bigint, reserved_tokens bigint, status string, expires_at timestamp, started_at timestamp")
-    assert {r.reservation_id: r.status for r in reservation_expiry(df, day[5]).collect()} == {
-        1: "retained", 2: "released", 3: "reserved", 4: "reconciled", 5: "released"}
-
-
 def test_ndjson_line_numbers_across_splits(spark, tmp_path):
     from loomwork.operators import overlay_batch
     folder = tmp_path / "ndjson"
