@@ -22,8 +22,8 @@ from loomwork.llm.subwords import encoder
 
 #: Bytes of ids in a shard, on average.
 SHARD_BYTES = 12 << 20
-#: A seed's most telling subwords that are looked up; BM25's constants.
-QUERY_TERMS, K1, B = 12, 1.2, 0.75
+#: BM25's constants, and the share of a shard's documents above which a subword's weights are kept for all of them.
+K1, B, COMMON = 1.2, 0.75, 1 / 8
 
 
 def _postings(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,13 +40,27 @@ def rarity_of(having: np.ndarray, docs: int) -> np.ndarray:
     return np.log1p((docs - having + 0.5) / (having + 0.5))
 
 
-def telling_terms(docs: list[np.ndarray], rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The most telling term of each document and the next one, or the same if it has no other."""
-    terms, holders, often = _postings(docs)
-    order = np.lexsort((terms, -rarity[terms] * often / (often + K1), holders))
-    first = np.searchsorted(holders[order], np.arange(len(docs)))
-    following = np.minimum(first + 1, np.append(first[1:], len(order)) - 1)
-    return terms[order[first]], terms[order[following]]
+class TermCounter:
+    """The distinct terms of single documents, found without sorting."""
+
+    def __init__(self, vocabulary: int) -> None:
+        self.place = np.zeros(vocabulary, np.int64)
+
+    def terms(self, ids: np.ndarray) -> np.ndarray:
+        """Each term once, by its last place."""
+        places = np.arange(len(ids))
+        self.place[ids] = places
+        return ids[self.place[ids] == places]
+
+    def telling(self, ids: np.ndarray, rarity: np.ndarray) -> tuple[int, int]:
+        """The document's most telling term and the next one, or the same if it has no other."""
+        terms = self.terms(ids)
+        self.place[terms] = np.arange(len(terms))
+        often = np.bincount(self.place[ids])
+        weight = rarity[terms] * often / (often + K1)
+        first = weight.argmax()
+        weight[first] = -1
+        return int(terms[first]), int(terms[weight.argmax()])
 
 
 class ShardIndex:
@@ -62,18 +76,28 @@ class ShardIndex:
         terms, self.holders, often = _postings(docs)
         self.bounds = np.searchsorted(terms, np.arange(terms[-1] + 2))
         self.having = np.diff(self.bounds)
-        self.rarity = rarity_of(self.having, len(docs)) if rarity is None else rarity
+        rarity = rarity_of(self.having, len(docs)) if rarity is None else rarity
         norm = K1 * (1 - B + B * lengths / lengths.mean())
-        self.weights = self.rarity[terms] * often * (K1 + 1) / (often + norm[self.holders])
+        self.weights = rarity[terms] * often * (K1 + 1) / (often + norm[self.holders])
+        # Common terms are in most queries: a row of weights each, which adds up faster than a list.
+        common = self.having > max(COMMON * len(docs), 1)
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.rows = np.zeros((common.sum(), len(docs)), np.float32)
+        held = common[terms]
+        self.rows[self.row[terms[held]], self.holders[held]] = self.weights[held]
+
+    def scores(self, seed: int) -> np.ndarray:
+        """BM25 of every document for all terms of the seed."""
+        terms = np.unique(self.docs[seed])
+        row = self.row[terms]
+        listed = terms[row < 0]
+        sizes = self.having[listed]
+        places = np.repeat(self.bounds[listed] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return self.rows[row[row >= 0]].sum(axis=0) + np.bincount(self.holders[places], self.weights[places], len(self.docs))
 
     def neighbours(self, seed: int, free: np.ndarray, most: int) -> list[int]:
-        """Free documents by falling score; those that share no telling term are left out."""
-        terms = np.unique(self.docs[seed])
-        terms = terms[self.having[terms] > 1]  # the others lead to no other document
-        scores = np.zeros(len(self.docs))
-        for t in terms[np.argsort(-self.rarity[terms], kind="stable")[:QUERY_TERMS]]:
-            held = slice(self.bounds[t], self.bounds[t + 1])
-            scores[self.holders[held]] += self.weights[held]
+        """Free documents by falling score; those that share no term are left out."""
+        scores = self.scores(seed)
         scores[~free] = 0
         best = np.argpartition(-scores, most)[:most] if most < len(scores) else np.arange(len(scores))
         return [int(d) for d in best[np.argsort(-scores[best], kind="stable")] if scores[d] > 0]
@@ -89,22 +113,23 @@ def pack(docs: list[np.ndarray], window: int, rarity: np.ndarray | None = None)
     left = int(sum(map(len, docs)))
     sequence, offset, room = 0, 0, min(window, 1 << left.bit_length() - 1) if left < window else window
     queue: list[int] = []
-    for seed in range(len(docs)):
-        if not free[seed]:
+    for first in range(len(docs)):
+        if not free[first]:
             continue
-        free[seed] = False
-        queue = [seed]
+        free[first] = False
+        queue, seed = [first], first
         while queue:
             doc = queue.pop(0)
             at = 0
             while at < len(docs[doc]):
                 size = min(room - offset, len(docs[doc]) - at)
+                seed = seed if offset else doc  # the document that opens a window asks for its neighbours
                 yield doc, at, size, sequence, offset
                 at, offset, left = at + size, offset + size, left - size
                 if offset == room:
                     sequence, offset, room = sequence + 1, 0, window if left >= window else 1 << max(left.bit_length() - 1, 0)
             if not queue and offset:  # the window is still open
-                near = index.neighbours(doc, free, 16)
+                near = index.neighbours(seed, free, 16)
                 need = room - offset
                 for d in near:
                     if need <= 0:
@@ -123,46 +148,54 @@ def _shards(coded: DataFrame, vocabulary: int) -> tuple[DataFrame, np.ndarray]:
     """
     most = SHARD_BYTES
 
-    def sums(run, size: int) -> np.ndarray:
-        """Totals of what ``run`` counts for each of ``size`` places in lists of documents."""
+    def sums(rows: DataFrame, places, size: int) -> np.ndarray:
+        """Totals for each of ``size`` places; ``places`` gives a batch's places and weights."""
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(size)
             for batch in batches:
-                for at in range(0, len(batch), 500):
-                    total += run([np.frombuffer(x, "<u4") for x in batch.column(0).slice(at, 500).to_pylist()])
+                total += np.bincount(*places(batch), minlength=size)
             found = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found].astype(np.int64))], names=["place", "n"])
 
         result = np.zeros(size)
-        for place, n in coded.select("ids").mapInArrow(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n")).collect():
+        for place, n in rows.mapInArrow(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n")).collect():
             result[place] = n
         return result
 
-    def sizes(docs: list[np.ndarray]) -> np.ndarray:
-        return np.array([4 * len(d) for d in docs])
+    def distinct_terms(batch: pa.RecordBatch) -> tuple[np.ndarray]:
+        counter = TermCounter(vocabulary)
+        return (np.concatenate([counter.terms(np.frombuffer(x.as_buffer(), "<u4")) for x in batch.column(0)]),)
 
-    having = sums(lambda docs: np.bincount(_postings(docs)[0], minlength=vocabulary), vocabulary)
+    having = sums(coded.select("ids"), distinct_terms, vocabulary)
     rarity = rarity_of(having, coded.count())
     telling = np.where(having > 1, rarity, 0)  # a term of one document brings none together
-    weight = sums(lambda docs: np.bincount(telling_terms(docs, telling)[0], sizes(docs), vocabulary), vocabulary)
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = TermCounter(vocabulary)
+        for batch in batches:
+            ids = [np.frombuffer(x.as_buffer(), "<u4") for x in batch.column(0)]
+            first, following = zip(*[counter.telling(x, telling) for x in ids])
+            yield pa.RecordBatch.from_arrays([pa.array(first, pa.int64()), pa.array(following, pa.int64()), pa.array([4 * len(x) for x in ids], pa.int64())],
+                                             names=["first", "next", "size"])
+
+    told = staged(coded.select("ids").mapInArrow(tell, "first bigint, next bigint, size bigint"), "telling_terms")
+    weight = sums(told, lambda b: (b.column(0).to_numpy(), b.column(2).to_numpy()), vocabulary)
     parts = np.where(weight > most, 16 * np.ceil(weight / most), 1).astype(np.int64)
     base = np.cumsum(parts) - parts
 
-    def places(docs: list[np.ndarray]) -> np.ndarray:
-        first, following = telling_terms(docs, telling)
+    def place_of(first: np.ndarray, following: np.ndarray) -> np.ndarray:
         return base[first] + following * 2654435761 % 2 ** 32 % parts[first]
 
-    weight = sums(lambda docs: np.bincount(places(docs), sizes(docs), parts.sum()), int(parts.sum()))
+    weight = sums(told, lambda b: (place_of(b.column(0).to_numpy(), b.column(1).to_numpy()), b.column(2).to_numpy()), int(parts.sum()))
     before = np.cumsum(weight) - weight
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng(TaskContext.get().partitionId())
+        rng, counter = np.random.default_rng(TaskContext.get().partitionId()), TermCounter(vocabulary)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                place = places([np.frombuffer(x, "<u4") for x in part.column(1).to_pylist()])
-                spread = np.where(weight[place] > most, rng.random(len(place)) * weight[place], 0)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(((before[place] + spread) // most).astype(np.int64))], names=["key", "ids", "shard"])
+            terms = [counter.telling(np.frombuffer(x.as_buffer(), "<u4"), telling) for x in batch.column(1)]
+            place = place_of(*np.array(terms, np.int64).T)
+            spread = np.where(weight[place] > most, rng.random(len(place)) * weight[place], 0)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(((before[place] + spread) // most).astype(np.int64))], names=["key", "ids", "shard"])
 
     kind = coded.schema["key"].dataType.simpleString()
     return coded.mapInArrow(deal, f"key {kind}, ids binary, shard bigint"), rarity

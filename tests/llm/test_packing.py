@@ -64,3 +64,30 @@ def test_neighbours_meet_across_a_large_corpus(spark, monkeypatch):
 def test_subwords_of_one_document_dont_hide_its_neighbours():
     docs = [np.array([*range(100, 130), 5, 6]), np.array([*range(200, 230), 7, 8]), np.array([5, 6, 9])]
     assert packing.ShardIndex(docs).neighbours(0, np.array([False, True, True]), 16) == [2]
+
+
+def test_scores_are_those_of_bm25():
+    rng = np.random.default_rng(3)
+    docs = [np.minimum(rng.geometric(0.05, rng.integers(1, 80)), 90).astype("<u4") for _ in range(60)]  # few common, many rare terms
+    index = packing.ShardIndex(docs)
+    assert 0 < len(index.rows) < (index.having > 0).sum()
+    mean = np.mean([len(d) for d in docs])
+    for seed in range(0, 60, 7):
+        want = []
+        for d in docs:
+            score = 0.0
+            for t in set(docs[seed].tolist()):
+                n, often = sum(t in x for x in docs), (d == t).sum()
+                score += np.log1p((60 - n + 0.5) / (n + 0.5)) * often * 2.2 / (often + 1.2 * (0.25 + 0.75 * len(d) / mean))
+            want.append(score)
+        assert np.allclose(index.scores(seed), want, rtol=1e-5)
+
+
+def test_telling_terms_match_counting():
+    rng, rarity, counter = np.random.default_rng(4), np.random.default_rng(5).random(50), packing.TermCounter(50)
+    for _ in range(100):
+        ids = rng.integers(0, 50, rng.integers(1, 40)).astype("<u4")
+        weight = {t: rarity[t] * n / (n + packing.K1) for t, n in zip(*(x.tolist() for x in np.unique(ids, return_counts=True)))}
+        order = sorted(weight, key=lambda t: -weight[t])
+        assert sorted(counter.terms(ids).tolist()) == sorted(weight)
+        assert counter.telling(ids, rarity) == (order[0], order[min(1, len(order) - 1)])
