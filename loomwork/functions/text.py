@@ -66,12 +66,25 @@ def norm_key(c) -> Column:
     return F.upper(strip(c))
 
 
-def is_json(c) -> Column:
-    """True when the text is exactly one JSON value; null text is not.
+#: Closes the array in which a text is parsed; no real text holds it.
+_END = "<end of json text>"
+
 
-    Parsing alone accepts text after the value, so the value must also be one
-    element when put into an array. Repeated keys are valid JSON; sessions
-    need ``spark.sql.variant.allowDuplicateKeys`` for that.
+def with_end(c) -> Column:
+    """The text parsed as the first element of an array that ``_END`` closes, or null.
+
+    Parsing alone accepts text after the value; then ``_END`` isn't the second
+    element. Repeated keys are valid JSON; sessions need
+    ``spark.sql.variant.allowDuplicateKeys`` for that.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), col(c), F.lit(",0]"))) == 2
-    return F.coalesce(F.try_parse_json(col(c)).isNotNull() & alone, F.lit(False))
+    return F.try_parse_json(F.concat(F.lit("["), col(c), F.lit(f',"{_END}"]')))
+
+
+def is_whole(parsed: Column) -> Column:
+    """True when the text of ``with_end`` was exactly one JSON value; null text is not."""
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == _END, F.lit(False))
+
+
+def is_json(c) -> Column:
+    """True when the text is exactly one JSON value."""
+    return is_whole(with_end(c))

@@ -13,7 +13,7 @@ from typing import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomwork.functions.text import PRICE, QUANTITY, MONEY, amount, strip, is_json
+from loomwork.functions.text import PRICE, QUANTITY, MONEY, amount, is_whole, strip, with_end
 from loomwork.operators.pricing import (LEVEL_KEYS, brand_lookup, levels_struct, price_levels,
                                         style_attrs, tier_keys)
 from loomwork.operators.stock import stock_available
@@ -51,13 +51,19 @@ def _virtual_codes(virtual_stores: Sequence[VirtualStore]) -> list[str]:
 def storefront_details(detail: DataFrame, virtual_stores: Sequence[VirtualStore] = ()) -> DataFrame:
     """storeData rows of real storefront sites whose JSON parses.
 
-    Adds ``doc``: the detail value parsed once into a VARIANT.
+    Adds ``doc``: the detail value parsed once into a VARIANT. Rows are dealt out
+    by store, catalog and product first. Parents and variations then share one
+    scan and one shuffle, few large files don't hold up the parsing, and picks
+    per product need no further shuffle.
     """
     rows = detail.where((F.col("detail_type") == "storeData") & F.col("site_id").rlike(STOREFRONT_SITE))
     codes = _virtual_codes(virtual_stores)
     if codes:
         rows = rows.where(~F.col("site_id").isin(codes))
-    return rows.where(is_json("detail_value")).withColumn("doc", F.try_parse_json("detail_value"))
+    keys = ["site_id", "catalog_id", "product_id"]
+    # explode() keeps the parsed value: a filter on a plain column would parse the text again.
+    parsed = rows.select(*keys, "detail_value").repartition(*keys).select("*", F.explode(F.array(with_end("detail_value"))).alias("parsed"))
+    return parsed.where(is_whole(F.col("parsed"))).withColumn("doc", F.try_variant_get("parsed", "$[0]", "variant")).drop("parsed")
 
 
 def product_price(doc: Column) -> Column:
@@ -74,9 +80,9 @@ def project_parents(snap: Snapshot, virtual_stores: Sequence[VirtualStore] = DEF
     attrs = attrs if attrs is not None else style_attrs(snap["erp_style"], snap["erp_mill"])
     src = storefront_details(snap["catalog_detail"], virtual_stores)
     w = Window.partitionBy("site_id", "catalog_id", "product_id").orderBy("detail_value")
-    best = (src.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select(F.col("site_id").alias("fdm4_store"), "catalog_id", F.col("product_id").alias("sku"),
-                    product_price(F.col("doc")).cast(PRICE).alias("price")))
+    best = (src.select("site_id", "catalog_id", "product_id", "detail_value", product_price(F.col("doc")).cast(PRICE).alias("price"))
+            .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+            .select(F.col("site_id").alias("fdm4_store"), "catalog_id", F.col("product_id").alias("sku"), "price"))
     return (best.join(attrs, best["sku"] == attrs["style_code"], "inner")
             .select("fdm4_store", "catalog_id", "sku", F.lit("parent").alias("kind"),
                     attrs["style_code"], "name", "status", "brand", "category", "price"))
