@@ -57,32 +57,48 @@ def _format_holds(kind: str, value: Column, digits: Column) -> Column:
     return ~value.rlike(r"([0-9])\1{6}") if kind in OPEN else F.lit(True)
 
 
+#: Matches whose places are added up one by one; longer lists are added up by blocks.
+BLOCK = 256
+
+
+def _ends(lengths: Column) -> Column:
+    """The running sum of an array of lengths.
+
+    Appending to an array copies it, so the sums are taken within blocks and
+    over the blocks' totals: a text with very many matches stays cheap.
+    """
+    def running(values: Column) -> Column:
+        none = F.struct(F.lit(0).alias("sum"), F.array().cast("array<int>").alias("all"))
+        return F.aggregate(values, none, lambda a, x: F.struct(
+            (a["sum"] + x).alias("sum"), F.array_append(a["all"], a["sum"] + x).alias("all")), lambda a: a["all"])
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / BLOCK).cast("int")), lambda i: running(F.slice(lengths, i * BLOCK + 1, BLOCK)))
+    return bind(blocks, lambda b: bind(running(F.transform(b, lambda x: F.element_at(x, -1))), lambda before: F.flatten(
+        F.transform(b, lambda x, i: F.transform(x, lambda y: y + F.coalesce(F.get(before, i - 1), F.lit(0)))))))
+
+
 def _spans(body: Column, kind: str, pattern: str) -> Column:
     """The matches of one pattern with their places and votes.
 
     Spark returns matches without places, so these come from the lengths of
-    the matches and of the text between them.
+    the matches and of the text between them. What surrounds a match is cut
+    from its neighbours too, never from the whole text.
     """
-    def placed(found: Column) -> Column:
-        parts = F.zip_with(found, F.slice(F.split(body, pattern, -1), 1, F.size(found)),
-                           lambda v, gap: F.struct(v.alias("v"), F.length(gap).alias("gap")))
-        none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<v:string,at:int>>").alias("out"))
-        walked = F.aggregate(parts, none, lambda a, x: F.struct(
-            (a["at"] + x["gap"] + F.length(x["v"])).alias("at"),
-            F.array_append(a["out"], F.struct(x["v"].alias("v"), (a["at"] + x["gap"]).alias("at"))).alias("out")), lambda a: a["out"])
-        return F.filter(F.transform(walked, span), lambda s: (s["format"] == 1) | F.lit(kind in OPEN))
-
-    def span(x: Column) -> Column:
-        value, start = x["v"], x["at"]
-        end, digits = start + F.length(value), F.regexp_replace(value, "[^0-9]", "")
-        before = F.substring(body, F.greatest(start - 39, F.lit(1)), F.least(start, F.lit(40)))
-        joined = before.rlike("[A-Za-z0-9]$") | F.substring(body, end + 1, 1).rlike("[A-Za-z0-9]")
+    def placed(found: Column, gaps: Column) -> Column:
+        ends = _ends(F.transform(found, lambda v, i: F.length(F.get(gaps, i)) + F.length(v)))
+        each = lambda ends: F.transform(found, lambda v, i: span(
+            v, F.get(ends, i), F.right(F.concat(F.coalesce(F.get(found, i - 1), F.lit("")), F.get(gaps, i)), F.lit(40)), F.left(F.get(gaps, i + 1), F.lit(1))))
+        return F.filter(bind(ends, each), lambda s: (s["format"] == 1) | F.lit(kind in OPEN))
+
+    def span(value: Column, end: Column, before: Column, after: Column) -> Column:
+        digits = F.regexp_replace(value, "[^0-9]", "")
+        joined = before.rlike("[A-Za-z0-9]$") | after.rlike("[A-Za-z0-9]")
         votes = (_format_holds(kind, value, digits), value.rlike(KNOWN[kind]), before.rlike(CUES), ~joined)
-        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"),
+        return F.struct(F.lit(kind).alias("kind"), (end - F.length(value)).alias("start"), end.alias("end"),
                         *[v.cast("int").alias(n) for n, v in zip(VOTES, votes)], F.length(digits).alias("digits")).cast(SPAN)
 
     return bind(F.regexp_extract_all(body, F.lit(pattern), F.lit(0)),
-                lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(F.array().cast(f"array<{SPAN}>")))
+                lambda found: F.when(F.size(found) > 0, bind(F.split(body, pattern, -1), lambda gaps: placed(found, gaps))).otherwise(F.array().cast(f"array<{SPAN}>")))
 
 
 def candidates(docs: DataFrame, text: str = "text", name: str = "found") -> DataFrame:

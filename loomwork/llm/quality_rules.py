@@ -23,8 +23,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_marks", "n_dup_lines", "n_lin
 RATIOS = {"symbol_ratio": 0.02, "mark_ratio": 0.03, "word_length": 0.5, "dup_line_ratio": 0.1, "repeat_ratio": 0.1}
 #: How many spreads beyond the quartiles a ratio may lie.
 REACH = 4.0
-#: Groups with fewer documents are judged by their language as a whole.
-LEAST_ROWS = 50
+#: Documents that a source needs to count as much as its language does as a whole.
+EVEN_ROWS = 50
 SKETCH_SIZE = 400
 
 
@@ -92,18 +92,19 @@ def usual_ranges(counted: DataFrame, lang: str = "lang", source: str = "source")
     per_source = (counted.where(~base_failed(F.col("counts")))
                   .groupBy(F.col(f"`{lang}`").alias("lang"), F.col(f"`{source}`").alias("source"))
                   .agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(x, F.lit(SKETCH_SIZE)).alias(k) for k, x in ratios.items()]))
-    few = F.col("n") < LEAST_ROWS
+    own = F.col("n") / (F.col("n") + EVEN_ROWS)  # a small source leans on its language, without a step
     whole = (per_source.groupBy(F.col("lang").alias("of"))
              .agg(*[F.kll_merge_agg_double(k, F.lit(SKETCH_SIZE)).alias(f"all_{k}") for k in ratios]))
     both = per_source.join(whole, F.col("lang").eqNullSafe(F.col("of")))
 
     def limits(k: str) -> Column:
-        q = F.kll_sketch_get_quantile_double(F.when(few, F.col(f"all_{k}")).otherwise(F.col(k)), F.array(F.lit(0.25), F.lit(0.75)))
-        return bind(q, lambda x: bind(F.greatest(x[1] - x[0], F.lit(RATIOS[k])), lambda spread: F.struct(
+        of_source, of_language = (F.kll_sketch_get_quantile_double(F.col(c), F.array(F.lit(0.25), F.lit(0.75))) for c in (k, f"all_{k}"))
+        return bind(F.zip_with(of_source, of_language, lambda x, y: own * x + (1 - own) * y), lambda x: bind(F.greatest(x[1] - x[0], F.lit(RATIOS[k])), lambda spread: F.struct(
             (x[0] - REACH * spread).alias("low"), (x[1] + REACH * spread).alias("high"))))
 
-    return both.select(F.col("lang").alias("r_lang"), F.col("source").alias("r_source"),
-                       F.struct(*[limits(k).alias(k) for k in RATIOS]).alias("usual"))
+    ranges = both.select(F.col("lang").alias("r_lang"), F.col("source").alias("r_source"),
+                         F.struct(*[limits(k).alias(k) for k in RATIOS]).alias("usual"))
+    return staged(ranges, "usual_ranges")  # then Spark knows their size, and joins few of them without moving the texts
 
 
 def judged(counted: DataFrame, ranges: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
@@ -136,8 +137,11 @@ def quality_report(docs: DataFrame, key: str = "doc_id", text: str = "text", lan
 
 
 def keep_good(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
-    """The rows of ``docs`` that pass, with all their columns unchanged."""
+    """The rows of ``docs`` that pass, with all their columns unchanged.
+
+    Null and short texts go; an empty table gives an empty result.
+    """
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                         F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang"), F.col(f"`{source}`").alias("source"))
-    ranges = usual_ranges(staged(with_counts(whole.drop("doc")).drop("text"), "counts"))
-    return judged(with_counts(whole), ranges).where("kept").select("doc.*")
+    counted = staged(with_counts(whole).drop("text"), "counted_documents")
+    return judged(counted, usual_ranges(counted)).where("kept").select("doc.*")

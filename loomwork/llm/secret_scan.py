@@ -54,6 +54,17 @@ def spans_of(text: str, rule: Rule) -> list[tuple[str, int, int]]:
     return [(rule.kind, *m.span()) for m in re.finditer(rule.span, text, re.A) if len(m[rule.part]) >= rule.least]
 
 
+def _finder(rules: tuple[Rule, ...]):
+    """A function from texts to their spans, by start, then by the order of ``rules``."""
+    automaton = Automaton([r.evidence for r in rules])
+
+    def find(texts: list[str]) -> list[list[tuple[str, int, int]]]:
+        masks = automaton.scan([x.encode() for x in texts]).tolist() if texts else []
+        return [sorted((s for k, r in enumerate(rules) if mask >> k & 1 for s in spans_of(x, r)), key=lambda s: s[1]) if mask else []
+                for x, mask in zip(texts, masks)]
+    return find
+
+
 def find_secrets(docs: DataFrame, text: str = "text", name: str = "secrets", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with an array column ``name`` of the secrets in each text.
 
@@ -62,33 +73,41 @@ def find_secrets(docs: DataFrame, text: str = "text", name: str = "secrets", rul
     All columns, the text included, are kept; only a column already called
     ``name`` is replaced.
     """
-    automaton = Automaton([r.evidence for r in rules])
+    find = _finder(rules)
     rest = [c for c in docs.columns if c != name]
     schema = docs.select([f"`{c}`" for c in rest]).withColumn(name, F.lit(None).cast(SPAN)).schema
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [x or "" for x in batch.column(rest.index(text)).to_pylist()]
-            found = automaton.scan([x.encode() for x in texts]).tolist() if texts else []
-            spans = [sorted((s for k, r in enumerate(rules) if mask >> k & 1 for s in spans_of(x, r)), key=lambda s: s[1]) if mask else []
-                     for x, mask in zip(texts, found)]
+            spans = find([x or "" for x in batch.column(rest.index(text)).to_pylist()])
             column = pa.array([[dict(zip(("kind", "start", "end"), s)) for s in x] for x in spans], kind)
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*rest, name])
 
     return docs.select([f"`{c}`" for c in rest]).mapInArrow(run, schema)
 
 
-def without_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
+def masked(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """The text with ``<kind>`` for each span; spans that overlap are one, under the first one's kind."""
+    pieces, at = [], 0
+    for kind, start, end in spans:
+        if start >= at:
+            pieces += [text[at:start], f"<{kind}>"]
+        at = max(at, end)
+    return "".join([*pieces, text[at:]])
+
+
+def without_secrets(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with every secret replaced by ``<kind>``; all rows and columns stay.
 
-    Spans that overlap are replaced together, under the first one's kind.
+    Null texts stay null and empty ones empty; an empty table gives an empty result.
     """
-    found = find_secrets(docs, text, "_secrets")
-    body, spans = F.col(f"`{text}`"), F.col("_secrets")
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    walked = F.aggregate(spans, start, lambda a, s: F.when(s["start"] >= a["at"], F.struct(
-        F.concat(a["out"], F.substring(body, a["at"] + 1, s["start"] - a["at"]), F.lit("<"), s["kind"], F.lit(">")).alias("out"),
-        s["end"].alias("at"))).otherwise(F.struct(a["out"].alias("out"), F.greatest(a["at"], s["end"]).alias("at"))),
-        lambda a: F.concat(a["out"], F.substring(body, a["at"] + 1, F.length(body) - a["at"])))
-    return found.withColumn(text, F.when(F.size(spans) > 0, walked).otherwise(body)).drop("_secrets").select([f"`{c}`" for c in docs.columns])
+    find, place = _finder(rules), docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(place).to_pylist()
+            clean = [x and masked(x, s) for x, s in zip(texts, find([x or "" for x in texts]))]
+            yield batch.set_column(place, batch.schema.field(place), pa.array(clean, batch.schema.field(place).type))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -44,3 +44,10 @@ def test_votes_settle_what_format_leaves_open(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {r.doc_id for r in p.find_personal_data(docs).collect() if any(s.kind == "id_number" for s in r.spans)}
     assert len(found & set(range(60))) >= 57 and len(found & set(range(60, 120))) <= 3
+
+
+def test_very_many_matches_in_one_text(spark):
+    # Addresses here are made up for the test.
+    text = " ".join(f"10.0.{i % 256}.{i % 7}" for i in range(100_000))
+    spans = p.find_personal_data(spark.createDataFrame([(1, text)], "doc_id int, text string")).first().spans
+    assert len(spans) == 100_000 and all(text[s.start:s.end].startswith("10.0.") and text[s.end:s.end + 1] in ("", " ") for s in spans[::997])

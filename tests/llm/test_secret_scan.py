@@ -57,3 +57,10 @@ def test_private_keys_are_masked_whole(spark):
     }
     docs = spark.createDataFrame(list(enumerate(cases)), "doc_id int, text string")
     assert [r.text for r in s.without_secrets(docs).orderBy("doc_id").collect()] == list(cases.values())
+
+
+def test_many_secrets_in_one_text(spark):
+    # Credentials here are made up for the test.
+    text = " ".join(f"token=abcdef{i}" for i in range(100_000))
+    row = s.without_secrets(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()
+    assert row.text == " ".join(["<assign>"] * 100_000)
