@@ -143,5 +143,6 @@ def keep_good(docs: DataFrame, text: str = "text", lang: str = "lang", source: s
     """
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                         F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang"), F.col(f"`{source}`").alias("source"))
-    counted = staged(with_counts(whole).drop("text"), "counted_documents")
-    return judged(counted, usual_ranges(counted)).where("kept").select("doc.*")
+    # Counting again for the verdict takes less than keeping a copy of every text.
+    ranges = usual_ranges(staged(with_counts(whole.drop("doc")).drop("text"), "counts"))
+    return judged(with_counts(whole), ranges).where("kept").select("doc.*")
