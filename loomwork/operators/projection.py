@@ -70,7 +70,7 @@ def product_price(doc: Column) -> Column:
     return amount(F.try_variant_get(doc, "$.product[0].customPrice", "string"))
 
 
-def project_parents(snap: Snapshot, virtual_stores: Sequence[VirtualStore] = DEFAULT_VIRTUAL_STORES,
+def project_parents(snap: Snapshot, virtual_stores: Sequence[VirtualStore] = (),
                     attrs: DataFrame | None = None) -> DataFrame:
     """One parent row per (store, catalog, style) listed in storefront JSON.
 

@@ -1,10 +1,9 @@
 """Ordered, stackable price rules.
 
 Rules live in a small configuration table. They are read once on the driver
-(size-checked), ordered by (priority, rule_id) and turned into a constant
-array of structs; every priced catalog row then folds over that array with
-Spark's ``aggregate`` higher-order function, so the whole chain runs inside
-the JVM, row by row, with no Python on the data path.
+(size-checked), ordered by (priority, rule_id) and compiled into column
+expressions, one projection per rule, so the whole chain runs inside the JVM
+with no Python on the data path.
 """
 
 from __future__ import annotations
@@ -118,65 +117,6 @@ def rule_matches(r: Column, store: Column, tier: Column, style: Column, brand: C
         & (empty("excl_categories") | ~F.array_contains(r["excl_categories"], category)))
 
 
-def _effect(r: Column, v: Column, levels: Column, cost: Column) -> Column:
-    basis = r["basis"]
-    start = F.when(basis.isNull() | (basis == "current"), v).otherwise(level_of(levels, basis))
-    value = r["effect_value"]
-    factor = (F.lit(1) + value / F.lit(100)).cast("decimal(14,8)")
-    et = r["effect_type"]
-    return (F.when((et == "percent") & value.isNotNull() & start.isNotNull(), (start * factor).cast(ACC))
-            .when((et == "flat") & value.isNotNull() & start.isNotNull(), (start + value).cast(ACC))
-            .when(et == "set_price", value.cast(ACC))
-            .when(et == "price_level", level_of(levels, r["price_level_key"]))
-            .when((et == "margin_over_cost") & value.isNotNull() & cost.isNotNull() & (cost > 0),
-                  (cost * value).cast(ACC)))
-
-
-def _bounds(r: Column, v: Column, levels: Column) -> Column:
-    """Rounding ending, then ceiling, MSRP cap, floor and zero.
-
-    Written so the running value is referenced as few times as possible:
-    ``least``/``greatest`` skip null bounds, which is exactly "no bound".
-    Clamping a negative '00' result to zero early gives the same final value,
-    because the last step clamps at zero anyway and the floor is applied after.
-    """
-    zero = F.lit(0).cast(ACC)
-    rounding = r["rounding"]
-    offset = (F.when(rounding == "99", F.lit(Decimal("0.01"))).when(rounding == "95", F.lit(Decimal("0.05")))
-              .when(rounding == "00", F.lit(Decimal("0.00"))))
-    ended = F.when(offset.isNotNull(), F.greatest(F.round(v, 0) - offset, zero)).otherwise(v).cast(ACC)
-    cap = F.when(r["cap_at_msrp"], levels["msrp"].cast(ACC))
-    capped = F.least(ended, r["ceiling_price"].cast(ACC), cap)
-    return F.greatest(capped, r["floor_price"].cast(ACC), zero).cast(ACC)
-
-
-def fold(rules: RuleSet, store: Column, tier: Column, style: Column, brand: Column,
-         category: Column, base: Column, levels: Column, cost: Column) -> Column:
-    """Fold the ordered rules over one row: struct(v, stop, ids).
-
-    ``ids`` is empty when no rule applied; then ``v`` is meaningless.
-    """
-    empty_ids = F.array().cast("array<bigint>")
-    init = F.struct(base.cast(ACC).alias("v"), F.lit(False).alias("stop"), empty_ids.alias("ids"))
-    if not rules.rules:
-        return init
-    arr = F.array(*[rule_literal(r) for r in rules.rules])
-
-    def step(acc, r):
-        resolved = _effect(r, acc["v"], levels, cost)
-        applies = (~acc["stop"]) & rule_matches(r, store, tier, style, brand, category) & resolved.isNotNull()
-        nxt = F.struct(_bounds(r, resolved, levels).alias("v"), (~r["stackable"]).alias("stop"),
-                       F.concat(acc["ids"], F.array(r["rule_id"])).alias("ids"))
-        return F.when(applies, nxt).otherwise(acc)
-
-    return F.aggregate(arr, init, step)
-
-
-def rule_price(folded: Column) -> Column:
-    """Rule price from a folded struct: round(v, 4), or null when none applied."""
-    return F.when(F.size(folded["ids"]) > 0, F.round(folded["v"], 4).cast(PRICE))
-
-
 def _const_matches(r: dict, store: Column, tier: Column, style: Column, brand: Column, category: Column) -> Column:
     """``rule_matches`` specialised to one known rule: only non-empty lists
     produce a test, so most rules reduce to one or two comparisons."""
@@ -290,11 +230,6 @@ def priced_rows(desired: DataFrame, store_tier: DataFrame) -> DataFrame:
             .join(tiers, F.col("fdm4_store") == F.col("t_store"), "left").drop("t_store"))
 
 
-def _fold_cols(rules: RuleSet) -> Column:
-    return fold(rules, F.col("fdm4_store"), F.col("tier_name"), F.col("style_code"), F.col("brand"),
-                    F.col("category"), F.col("price"), F.col("levels"), F.col("cost"))
-
-
 def apply_price_rules(desired: DataFrame, store_tier: DataFrame, rules: RuleSet) -> DataFrame:
     """Priced rows with ``base_price`` (pre-rule), ``rule_price`` and the ids applied."""
     rows = priced_rows(desired, store_tier)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,17 +87,19 @@ def promote(spark: SparkSession, root: str, table: str, gen_path: str) -> None:
         raise IOError(f"could not promote {gen_path}")
 
 
-def current_path(spark: SparkSession, root: str, table: str) -> str | None:
-    found = _pointers(spark, root, table)
-    if not found:
-        return None
+def past_paths(spark: SparkSession, root: str, table: str) -> Iterator[str]:
+    """The generations that were ever current, the latest first."""
     fs, _, jvm = _fs(spark, root)
-    stream = fs.open(found[-1][1])
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
-    finally:
-        stream.close()
+    for _, pointer in reversed(_pointers(spark, root, table)):
+        stream = fs.open(pointer)
+        try:
+            yield jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
+
+
+def current_path(spark: SparkSession, root: str, table: str) -> str | None:
+    return next(past_paths(spark, root, table), None)
 
 
 def read_current(spark: SparkSession, root: str, table: str) -> DataFrame | None:

@@ -208,7 +208,7 @@ def test_a_new_checkpoint_is_new_input(spark, tmp_path):
     def add(prior, batch):
         return batch if prior is None else prior.unionByName(batch)
     root = str(tmp_path / "tables")
-    for stream, number, value in [("a", 0, 1), ("a", 1, 2), ("a", 1, 2), ("b", 0, 3), ("b", 0, 3)]:
+    for stream, number, value in [("a", 0, 1), ("a", 1, 2), ("a", 1, 2), ("b", 0, 3), ("b", 0, 3), ("a", 1, 2)]:
         merge_batch(spark, root, "t", add, spark.createDataFrame([(value,)], "v int"), number, stream)
     assert sorted(r.v for r in generations.read_current(spark, root, "t").collect()) == [1, 2, 3]
 
