@@ -107,6 +107,12 @@ class BundleReader:
         return zstandard.ZstdDecompressor().decompress(self.source.read_at(packed, self.starts[number]), max_output_size=size)
 
 
+def file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The store and path of a folder that Spark names; Hadoop writes S3 as ``s3a`` or ``s3n``."""
+    scheme, colon, rest = folder.partition("://")
+    return fs.FileSystem.from_uri(("s3" if scheme in ("s3a", "s3n") else scheme) + colon + rest)
+
+
 def with_revisits(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """Pages as records: ``key, url, payload, payload_bytes, payload_digest, refers_to``.
 
@@ -137,7 +143,7 @@ def write_bundles(records: DataFrame, folder: str, date: dt.datetime | None = No
     columns = ["key", "url", "payload", "payload_digest", "payload_bytes", "refers_to"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = file_system(folder)
         writer, name, index = None, "", []
         for batch in batches:
             for key, url, payload, digest, size, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
@@ -170,7 +176,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     digest; a damaged one stops the job.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = file_system(folder)
         opened, reader, at, data = None, None, None, b""
         for batch in batches:
             found, held = [], 0

@@ -1,5 +1,6 @@
 import hashlib
 import os
+from types import SimpleNamespace
 
 import zstandard
 
@@ -32,3 +33,8 @@ def test_round_trip(spark, tmp_path, monkeypatch):
 def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")
     assert w.read_records(w.write_bundles(w.with_revisits(pages), str(tmp_path)), str(tmp_path)).count() == 0
+
+
+def test_folders_as_spark_names_them(monkeypatch):
+    monkeypatch.setattr(w, "fs", SimpleNamespace(FileSystem=SimpleNamespace(from_uri=lambda uri: uri)))
+    assert [w.file_system(f) for f in ("s3a://bucket/x", "s3n://b", "hdfs://host/x", "/x")] == ["s3://bucket/x", "s3://b", "hdfs://host/x", "/x"]
