@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomwork.functions.text import blank_to_null, is_blank, norm_key
@@ -143,3 +143,30 @@ def bulk_preview(desired: DataFrame, assignment: DataFrame, classes: DataFrame,
     targeted = F.coalesce(F.col("color_class").isin(light_dark, "both"), F.lit(False))
     return (color_classes(sold, classes).join(worn, ["fdm4_store", "style_code", "color_code"], "left").join(logos, "fdm4_store")
             .select("fdm4_store", "style_code", "color_code", "color_class", targeted.alias("targeted"), "was_logo_code", "new_logo_code", "design_id"))
+
+
+def design_directory(designs: DataFrame, assignment: DataFrame) -> DataFrame:
+    """Each design and colour scheme: its owner, where it is worn, its logo references and a picture.
+
+    A design's blank scheme is listed only if it has no other. ``uses`` and
+    ``stores`` count active slots. The picture is the image of the slot that was
+    updated last, else the design's first PREVIEW or THUMB file. Design ids
+    compare trimmed, schemes and file types also in upper case.
+    """
+    scheme = lambda c: F.coalesce(norm_key(c), F.lit(""))
+    kind = norm_key("art.resource_type")
+    picture = F.when(kind.isin("PREVIEW", "THUMB") & ~is_blank("art.file_name"), F.struct(kind.alias("kind"), F.col("art.file_name").alias("file")))
+    listed = (designs.select("design_id", F.trim("design_id").alias("key"), blank_to_null("customer").alias("customer"), F.explode_outer("art_files").alias("art"))
+              .groupBy("design_id", "key", "customer", scheme("art.color_scheme_id").alias("color_scheme"))
+              .agg(F.array_sort(F.collect_set(F.nullif(logo_ref(F.col("art.file_name")), F.lit("")))).alias("logo_refs"), F.min(picture)["file"].alias("file"))
+              .withColumn("last", F.max("color_scheme").over(Window.partitionBy("design_id")))
+              .where("color_scheme <> '' or last = ''"))
+    latest = F.min_by("image_url", F.struct(-F.unix_micros("updated_at"), F.col("image_url"))).alias("image")
+    url = F.when(~is_blank("image_url"), F.col("image_url"))
+    slots = assignment.select(F.trim("design_id").alias("key"), scheme("color_scheme_id").alias("color_scheme"), "fdm4_store", "active", "updated_at", url.alias("image_url"))
+    keys = ["key", "color_scheme"]
+    images = slots.where("image_url is not null").groupBy(*keys).agg(latest)
+    worn = slots.where("active").groupBy(*keys).agg(F.count("*").alias("uses"), F.count_distinct("fdm4_store").alias("stores"))
+    return (listed.join(worn, keys, "left").join(images, keys, "left")
+            .select("design_id", "color_scheme", "customer", F.coalesce("uses", F.lit(0)).alias("uses"), F.coalesce("stores", F.lit(0)).alias("stores"),
+                    "logo_refs", F.coalesce("image", "file").alias("preview")))

@@ -116,6 +116,10 @@ def json_profile(spark: SparkSession, base: str) -> DataFrame:
     return reduce(DataFrame.union, profiles)
 
 
+def design_directory(spark: SparkSession, base: str) -> DataFrame:
+    return designs.design_directory(read_table(spark, base, "design_master"), read_table(spark, base, "logo_assignment"))
+
+
 def reservation_expiry(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Settle expired token reservations; writes all reservations and the tokens that days and months then hold."""
     report, table, held = usage.reservation_expiry(_rows(spark, base, "admin_record", "quota_reservation"), DEFAULT_AS_OF)
