@@ -178,6 +178,15 @@ def test_class_table_keeps_manual_rows(spark):
                    "3": ("Navy", "dark", "name", "refreshed"), "4": ("Tan", "light", "ai", "kept")}
 
 
+def test_long_color_codes_are_compared_whole(spark):
+    from loomwork.operators.content import content_changes
+    payload = '{"parent":{"sku":"S1"},"variations":[{"sku":"1","color":"12345"},{"sku":"2","color":"012345"}]}'
+    events = spark.createDataFrame([(1, dt.datetime(2026, 9, 1), 5, "s1", payload, "", "")],
+                                   "id bigint, received_at timestamp, blog_id int, sku_parent string, payload string, payload_md5 string, fdm4_store string")
+    items = spark.createDataFrame([("1", "S1", "12349", "True"), ("2", "S1", "12345", "True")], "upc_code string, style_code string, color_code string, active string")
+    assert [(r.change, r.sku) for r in content_changes(events, items).collect()] == [("fix_color", "1")]
+
+
 def test_content_changes(spark):
     from loomwork.operators.content import content_changes
     payload = ('{"parent":{"sku":"S1"},"variations":[{"sku":"1","color":""},{"sku":" 2 ","color":"7"},{"sku":"3","color":"0009"},'
