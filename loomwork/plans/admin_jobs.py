@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.operators import change_sets, designs, impact, ledger, mix, overlay_csv, projection, usage
+from loomwork.operators import change_sets, designs, impact, ledger, mix, overlay_csv, projection, quotas, usage
 from loomwork.operators import content_apply as content_changes
 from loomwork.operators import json_profile as profile
 from loomwork.operators.overlay import DEFAULT_AS_OF
@@ -124,3 +124,8 @@ def reservation_expiry(spark: SparkSession, base: str, root: str | None = None)
     """Settle expired token reservations; writes all reservations and the tokens that days and months then hold."""
     report, table, held = usage.reservation_expiry(_rows(spark, base, "admin_record", "quota_reservation"), DEFAULT_AS_OF)
     return _published(spark, root, "reservation_expiry", {"settlement": report, "quota_reservation": table, "quota_usage": held})
+
+
+def quota_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Decide all reservations anew, whatever became of them."""
+    return quotas.quota_replay(_rows(spark, base, "admin_record", "quota_reservation"))
