@@ -223,11 +223,14 @@ def any_rule_matches(rules: RuleSet, store, tier, style, brand, category) -> Col
     return F.exists(arr, lambda r: F.coalesce(rule_matches(r, store, tier, style, brand, category), F.lit(False)))
 
 
+def _with_tier(desired: DataFrame, store_tier: DataFrame) -> DataFrame:
+    tiers = store_tier.select(F.col("fdm4_store").alias("t_store"), "tier_name")
+    return desired.join(tiers, F.col("fdm4_store") == F.col("t_store"), "left").drop("t_store")
+
+
 def priced_rows(desired: DataFrame, store_tier: DataFrame) -> DataFrame:
     """Catalog rows with a price, with the store's tier name attached."""
-    tiers = store_tier.select(F.col("fdm4_store").alias("t_store"), "tier_name")
-    return (desired.where(F.col("price").isNotNull())
-            .join(tiers, F.col("fdm4_store") == F.col("t_store"), "left").drop("t_store"))
+    return _with_tier(desired.where(F.col("price").isNotNull()), store_tier)
 
 
 def apply_price_rules(desired: DataFrame, store_tier: DataFrame, rules: RuleSet) -> DataFrame:
@@ -242,13 +245,13 @@ def apply_price_rules(desired: DataFrame, store_tier: DataFrame, rules: RuleSet)
 
 def priced_with_rules(desired: DataFrame, store_tier: DataFrame, rules: RuleSet) -> DataFrame:
     """Desired rows (all of them) with price replaced by the rule price and
-    ``base_price`` holding the pre-rule price."""
-    applied = apply_price_rules(desired, store_tier, rules)
-    priced = applied.drop("price", "tier_name").withColumnRenamed("rule_price", "price")
-    unpriced = (desired.where(F.col("price").isNull())
-                .withColumn("base_price", F.lit(None).cast(PRICE))
-                .withColumn("applied_rule_ids", F.array().cast("array<bigint>")))
-    return priced.unionByName(unpriced)
+    ``base_price`` holding the pre-rule price; no rule applies to an unpriced row."""
+    folded = fold_columns(_with_tier(desired, store_tier), rules)
+    no_rules = F.array().cast("array<bigint>")
+    return folded.select(
+        *[c for c in desired.columns if c != "price"], F.col("price").alias("base_price"),
+        F.coalesce("_rf_price", "price").alias("price"),
+        F.when(F.col("price").isNotNull(), F.col("_rf_ids")).otherwise(no_rules).alias("applied_rule_ids"))
 
 
 def rule_candidates(desired: DataFrame, store_tier: DataFrame, rules: RuleSet) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.operators import change_sets, designs, impact, ledger, mix, overlay_csv, projection, quotas, usage
+from loomwork.operators import assortment, change_sets, designs, impact, ledger, mix, overlay_csv, projection, quotas, rules, usage
 from loomwork.operators import content_apply as content_changes
 from loomwork.operators import json_profile as profile
 from loomwork.operators.overlay import DEFAULT_AS_OF
@@ -99,6 +99,43 @@ def color_directory(spark: SparkSession, base: str) -> DataFrame:
     return impact.color_directory(_rows(spark, base, "config_record", "color_class"), projection.desired_set(Snapshot(spark, base)))
 
 
+def _mix(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The stores with a product mix, and what they list."""
+    return _rows(spark, base, "config_record", "mix_store"), mix.stored_items(_rows(spark, base, "admin_record", "mix_item"))
+
+
+def mix_candidates(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Replaces the stored candidates as a whole; they are empty once no mix store is active."""
+    offered = mix.mix_candidates(projection.desired_set(Snapshot(spark, base)), _mix(spark, base)[0])
+    return _published(spark, root, "mix_candidates", {"mix_candidate": offered})
+
+
+def mix_filter(spark: SparkSession, base: str) -> DataFrame:
+    desired = staged(projection.desired_set(Snapshot(spark, base)), "desired_set")
+    return mix.mix_filter(desired, *_mix(spark, base)).select(*projection.PROJECTION_COLUMNS)
+
+
+def mix_drift(spark: SparkSession, base: str) -> DataFrame:
+    return mix.mix_drift(staged(projection.desired_set(Snapshot(spark, base)), "desired_set"), *_mix(spark, base))
+
+
+def storefront_assortment(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Write what every storefront should sell, each store in a folder of its own."""
+    s = Snapshot(spark, base)
+    desired = staged(projection.desired_set(s), "desired_set")
+    kept = mix.mix_filter(desired.where("kind = 'variation'"), *_mix(spark, base))
+    sold = assortment.storefront_assortment(
+        rules.priced_with_rules(kept, s["store_tier"], rules.load_rules(s["price_rule"])),
+        impact.deciding_stock_rules(s["erp_style"], _rows(spark, base, "config_record", "stock_rule")),
+        impact.freezes(_rows(spark, base, "config_record", "sync_exclusion")),
+        assortment.parent_titles(desired, s["content_event"], [v.fdm4_store for v in projection.DEFAULT_VIRTUAL_STORES]),
+        s["logo_assignment"])
+    # Few files for each store, and several writers for a large one.
+    written = publish(spark, root or scratch_path(spark, "storefront_assortment"),
+                      {"storefront_assortment": sold.hint("rebalance", "fdm4_store")}, ["fdm4_store"])
+    return written["storefront_assortment"]
+
+
 def mix_seed(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Give stores that follow the catalog a list of their own; writes the entries, then the modes."""
     stores = _rows(spark, base, "config_record", "mix_store")

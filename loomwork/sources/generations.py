@@ -45,17 +45,18 @@ def write_generation(df: DataFrame, root: str, table: str, gen_id: str | None =
     return path
 
 
-def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], partition_by: list[str] | None = None) -> dict[str, DataFrame]:
     """Write the tables of one run, then make them current; returns them as written.
 
+    With ``partition_by``, each value of those columns gets a folder of its own.
     No pointer moves before every table is complete, so a failed run changes
     nothing that readers see.
     """
     gen_id = new_generation_id()
-    paths = {name: write_generation(df, root, name, gen_id) for name, df in tables.items()}
+    paths = {name: write_generation(df, root, name, gen_id, partition_by) for name, df in tables.items()}
     for name, path in paths.items():
         promote(spark, root, name, path)
-    return {name: spark.read.schema(tables[name].schema).parquet(path) for name, path in paths.items()}
+    return {name: spark.read.schema(tables[name].schema).parquet(path).select(*tables[name].columns) for name, path in paths.items()}
 
 
 def _pointers(spark: SparkSession, root: str, table: str) -> list[tuple[int, object]]:
