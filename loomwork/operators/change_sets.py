@@ -51,30 +51,40 @@ SAVED = ["design_id", "logo_code", "color_scheme_id", "location", "cost_override
 UNSAVED = {"optional": False, "background": "", "sort_order": 0}
 
 
+def is_stale(old: dict | None, save: dict) -> bool:
+    """Whether a save expects another state than its slot has."""
+    expected = save["expected_updated_at"]
+    return expected is not None and (old is None or old["updated_at"] != expected)
+
+
+def saved_slot(old: dict | None, key: dict, save: dict, touched: dict) -> dict:
+    """The slot after a save; a null name keeps the stored one."""
+    name = save["name_override"] if save["name_override"] is not None else old and old["name_override"]
+    return key | {k: save[k] for k in SAVED} | UNSAVED | {"name_override": name, "catalog_id": old and old["catalog_id"]} | touched
+
+
 def _save_in_order(as_of: dt.datetime, actor: str):
     def step(rows: Iterator[dict]) -> Iterable[tuple]:
         """One option row: its slots come first, then the commands."""
-        slots, changed = {}, set()
+        slots, changed, touched = {}, set(), {"updated_by": actor, "updated_at": as_of}
         for row in rows:
             position, save = row["position"], row["save"]
             if save is None:
                 slots[position] = row["slot"]
                 continue
-            old, expected, off = slots.get(position), save["expected_updated_at"], 0
-            if expected is not None and (old is None or old["updated_at"] != expected):
+            old, off = slots.get(position), 0
+            if is_stale(old, save):
                 yield save["command_id"], "stale", old and old["name_override"], 0, None
                 continue
-            name = save["name_override"] if save["name_override"] is not None else old and old["name_override"]
-            slots[position] = ({k: row[k] for k in KEY} | {k: save[k] for k in SAVED} | UNSAVED
-                               | {"name_override": name, "catalog_id": old and old["catalog_id"], "updated_by": actor, "updated_at": as_of})
+            slots[position] = saved_slot(old, {k: row[k] for k in KEY}, save, touched)
             changed.add(position)
             if position == 1 and save["active"] is False:
                 for other, slot in slots.items():
                     if other > 1 and slot["active"]:
-                        slots[other] = slot | {"active": False, "updated_by": actor, "updated_at": as_of}
+                        slots[other] = slot | touched | {"active": False}
                         changed.add(other)
                         off += 1
-            yield save["command_id"], "saved", name, off, None
+            yield save["command_id"], "saved", slots[position]["name_override"], off, None
         for position in sorted(changed):
             yield None, None, None, None, slots[position]
     return step

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.operators import assortment, change_sets, designs, impact, ledger, mix, overlay_csv, projection, quotas, rules, usage
+from loomwork.operators import assortment, change_sets, designs, impact, journal, ledger, mix, overlay_csv, projection, quotas, rules, usage
 from loomwork.operators import content_apply as content_changes
 from loomwork.operators import json_profile as profile
 from loomwork.operators.overlay import DEFAULT_AS_OF
@@ -53,6 +53,13 @@ def assignment_save(spark: SparkSession, base: str, root: str | None = None) ->
     return _published(spark, root, "assignment_save", {"save_report": report, "logo_assignment": table, "overlay_audit": audit})
 
 
+def change_set_replay(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Replay the edit journal; writes the overlay after it, and what each apply changed."""
+    report, table, changes = journal.change_set_replay(
+        read_table(spark, base, "logo_assignment"), *[_rows(spark, base, "admin_record", kind) for kind in ("change_command", "change_journal")], ACTOR)
+    return _published(spark, root, "change_set_replay", {"journal_outcome": report, "logo_assignment": table, "applied_change": changes})
+
+
 def content_apply(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Apply approved content changes; writes both content tables and each change's outcome."""
     report, products, variants = content_changes.content_apply(*[_rows(spark, base, "content_record", kind) for kind in (
