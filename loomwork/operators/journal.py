@@ -1,4 +1,4 @@
-"""Replaying the journal of overlay edits: change sets that are applied and undone."""
+"""Staged overlay edits: previewing change sets, and replaying the journal that applies and undoes them."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomwork.operators.change_sets import SCOPES, is_stale, saved_slot
-from loomwork.operators.overlay import KEY, MAX_COMMAND_ROWS
+from loomwork.operators.overlay import DEFAULT_AS_OF, KEY, MAX_COMMAND_ROWS
 from loomwork.operators.replay import replay
 from loomwork.session import staged
 
@@ -91,6 +91,65 @@ def _replay_style(actor: str):
     return step
 
 
+def _by_style(commands: DataFrame) -> DataFrame:
+    """Each change set's commands for one style of a store, in order."""
+    fields = [c for c in commands.columns if c not in ("change_set_id", *STYLE, "seq", "command_id")]
+    return commands.groupBy("change_set_id", *STYLE).agg(F.array_sort(F.collect_list(F.struct("seq", "command_id", *fields))).alias("commands"))
+
+
+def _preview_style(actor: str, as_of: dt.datetime):
+    def step(rows: Iterator[dict]) -> Iterable[tuple]:
+        """One style in one change set: its slots come first, then the commands."""
+        slots, before = {}, {}
+        for row in rows:
+            if row["commands"] is None:
+                slots[tuple(row["slot"][k] for k in PLACE)] = row["slot"]
+                continue
+            before = dict(slots)
+            for command in row["commands"]:
+                run_command(slots, command, {k: row[k] for k in STYLE}, actor, as_of)
+        for p in before.keys() | slots.keys():
+            if before.get(p) != slots.get(p) and _differs(before.get(p), slots.get(p)):
+                yield row["change_set_id"], before.get(p), slots.get(p)
+    return step
+
+
+def net_effect(assignment: DataFrame, commands: DataFrame, actor: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """What each change set would do to the overlay as it is now, every set on its own.
+
+    One row for each slot that would differ in more than who changed it and
+    when: its key, the ``verb`` (insert, update or delete), the row ``before``
+    and ``after``, and the set's ``preview_hash``. That hash stands for the whole
+    effect, in any order of its rows, and for nothing that a later preview of
+    the same effect would change.
+    """
+    per_style = _by_style(commands)
+    slots = per_style.drop("commands").join(assignment.select(*STYLE, F.struct(*assignment.columns).alias("slot")), STYLE)
+    kind = slots.schema["slot"].dataType.simpleString()
+    events = slots.unionByName(per_style, allowMissingColumns=True)
+    effect = staged(replay(events, ["change_set_id", *STYLE], [F.col("commands").isNotNull()], _preview_style(actor, as_of),
+                           f"change_set_id bigint, before {kind}, after {kind}"), "net_effect")
+    row = F.to_json(F.struct(*[F.col(side).dropFields(*TOUCHED).alias(side) for side in ("before", "after")]))
+    part = F.conv(F.substring(F.md5(row), 1, 15), 16, 10).cast("decimal(20,0)")
+    hashes = effect.groupBy("change_set_id").agg(F.md5(F.concat_ws("|", F.count("*"), F.sum(part))).alias("preview_hash"))
+    verb = F.when(F.col("before").isNull(), "insert").when(F.col("after").isNull(), "delete").otherwise("update")
+    return effect.join(hashes, "change_set_id").select(
+        "change_set_id", *[F.coalesce(f"after.{k}", f"before.{k}").alias(k) for k in KEY], verb.alias("verb"), "before", "after", "preview_hash")
+
+
+def apply_previewed(assignment: DataFrame, commands: DataFrame, preview_hash: str | None, actor: str,
+                    as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame | None:
+    """The overlay after one change set, or None if it would no longer do what its preview showed.
+
+    A set without effect has no hash (None).
+    """
+    effect = net_effect(assignment, commands, actor, as_of)
+    now = effect.select("preview_hash").first()
+    if (now and now["preview_hash"]) != preview_hash:
+        return None
+    return assignment.join(effect.select(*KEY), KEY, "left_anti").unionByName(effect.where("after is not null").select("after.*"))
+
+
 def _inside(slots: dict[tuple, dict], scopes: set[tuple]) -> dict[tuple, dict]:
     return {p: s for p, s in slots.items() if any(p[:n] in scopes for n in range(3))}
 
@@ -116,8 +175,7 @@ def change_set_replay(assignment: DataFrame, commands: DataFrame, journal: DataF
     after as many rounds as refusals depend on each other.
     """
     spark = assignment.sparkSession
-    fields = [c for c in commands.columns if c not in ("change_set_id", *STYLE, "seq", "command_id")]
-    per_style = commands.groupBy("change_set_id", *STYLE).agg(F.array_sort(F.collect_list(F.struct("seq", "command_id", *fields))).alias("commands"))
+    per_style = _by_style(commands)
     # A set without commands has no style, but its journal rows get an outcome.
     rows = staged(journal.join(per_style, "change_set_id", "left").withColumn("lone_set", F.when(F.col("commands").isNull(), F.col("change_set_id"))), "journal_events")
     slot = F.struct(*assignment.columns).alias("slot")

@@ -1,5 +1,4 @@
-"""Batch overlay work: legacy import, bulk apply and undo, staged change sets
-with drift detection."""
+"""Batch overlay work: legacy import, bulk apply and undo."""
 
 from __future__ import annotations
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loomwork.functions.text import is_json
 from loomwork.operators.designs import design_candidates
-from loomwork.operators.overlay import GROUP, KEY, DEFAULT_AS_OF, URL_PATTERN, assignment_diff
+from loomwork.operators.overlay import GROUP, KEY, DEFAULT_AS_OF, URL_PATTERN
 
 # Legacy NDJSON import ----------------------------------------------------------------
 
@@ -171,72 +170,3 @@ def bulk_undo(current: DataFrame, batch_rows: DataFrame, undone_batches: list[st
                           F.count(F.when(~F.col("restore"), 1)).alias("skipped")) \
         .select(F.lit(bid).alias("batch_id"), "restored", "skipped", F.lit(False).alias("refused"))
     return new, summary
-
-
-# Staged change sets -------------------------------------------------------------------
-
-CHANGE_SCHEMA = ("seq int, op string, fdm4_store string, product_style string, garment_color_code string, "
-                 "option_row int, position smallint, design_id string, location string, active boolean")
-
-
-def net_effect(assignment: DataFrame, commands: DataFrame, actor: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The table after applying slot commands in ``seq`` order.
-
-    ops: 'upsert' (design/location/active as given), 'set_active', 'delete'.
-    Commands are grouped per slot and folded in order with ``aggregate``, so
-    the net effect of any number of commands costs one shuffle by slot.
-    """
-    values = [c for c in assignment.columns if c not in KEY]
-    cmd = commands.select(*KEY, F.struct("seq", "op", "design_id", "location", "active").alias("c"))
-    per = cmd.groupBy(*KEY).agg(F.array_sort(F.collect_list("c")).alias("cmds"))
-    cur = assignment.select(*KEY, F.struct(*values).alias("row"), F.lit(True).alias("exists"))
-    j = per.join(cur, KEY, "full_outer")
-    ts = F.lit(as_of).cast("timestamp")
-    init = F.struct(F.coalesce("exists", F.lit(False)).alias("exists"), F.col("row").alias("row"))
-    template = F.struct(*[F.lit(None).cast(dict(assignment.dtypes)[c]).alias(c) for c in values])
-
-    def step(acc, c):
-        base = F.coalesce(acc["row"], template)
-        upd = base.withField("design_id", F.coalesce(c["design_id"], base["design_id"])) \
-                  .withField("logo_code", F.coalesce(c["design_id"], base["logo_code"])) \
-                  .withField("location", F.coalesce(c["location"], base["location"])) \
-                  .withField("active", F.coalesce(c["active"], base["active"], F.lit(True))) \
-                  .withField("updated_by", F.lit(actor)).withField("updated_at", ts)
-        act = acc["row"].withField("active", c["active"]).withField("updated_by", F.lit(actor)) \
-                        .withField("updated_at", ts)
-        return (F.when(c["op"] == "delete", F.struct(F.lit(False).alias("exists"), template.alias("row")))
-                .when(c["op"] == "upsert", F.struct(F.lit(True).alias("exists"), upd.alias("row")))
-                .when((c["op"] == "set_active") & acc["exists"], F.struct(F.lit(True).alias("exists"), act.alias("row")))
-                .otherwise(acc))
-
-    folded = j.withColumn("f", F.when(F.col("cmds").isNull(), init).otherwise(F.aggregate("cmds", init, step)))
-    kept = folded.where(F.col("f.exists"))
-    return kept.select(*KEY, "f.row.*").select(*assignment.columns)
-
-
-def preview_hash(diff: DataFrame, revision: str) -> str:
-    """Order-independent fingerprint of a diff: the sum of 60-bit slices of
-    each row's md5 (a distributed aggregate, no global sort), with the row
-    count and the base revision folded in."""
-    row_md5 = F.md5(F.to_json(F.struct(*[F.col(c) for c in diff.columns])))
-    piece = F.conv(F.substring(row_md5, 1, 15), 16, 10).cast("decimal(20,0)")
-    agg = diff.agg(F.count(F.lit(1)).alias("n"), F.sum(piece).alias("s")).first()
-    import hashlib
-    return hashlib.sha256(f"{revision}|{agg['n']}|{agg['s'] or 0}".encode()).hexdigest()
-
-
-def stage_change_set(assignment: DataFrame, commands: DataFrame, actor: str, revision: str,
-                     as_of: dt.datetime = DEFAULT_AS_OF):
-    """Preview: (diff of the net effect, preview hash)."""
-    after = net_effect(assignment, commands, actor, as_of)
-    diff = assignment_diff(assignment, after, actor)
-    return diff, preview_hash(diff, revision)
-
-
-def apply_change_set(assignment: DataFrame, commands: DataFrame, actor: str, revision: str, expected_hash: str,
-                     as_of: dt.datetime = DEFAULT_AS_OF):
-    """Apply only if the preview still holds; returns (new_table or None, ok)."""
-    diff, h = stage_change_set(assignment, commands, actor, revision, as_of)
-    if h != expected_hash:
-        return None, False
-    return net_effect(assignment, commands, actor, as_of), True

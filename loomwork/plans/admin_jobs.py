@@ -53,6 +53,13 @@ def assignment_save(spark: SparkSession, base: str, root: str | None = None) ->
     return _published(spark, root, "assignment_save", {"save_report": report, "logo_assignment": table, "overlay_audit": audit})
 
 
+def change_set_net_effect(spark: SparkSession, base: str) -> DataFrame:
+    """Preview every change set that waits to be applied."""
+    pending = _rows(spark, base, "admin_record", "change_set").where("status = 'pending'").select("change_set_id")
+    commands = _rows(spark, base, "admin_record", "change_command").join(pending, "change_set_id", "left_semi")
+    return journal.net_effect(read_table(spark, base, "logo_assignment"), commands, ACTOR).drop("before", "after")
+
+
 def change_set_replay(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Replay the edit journal; writes the overlay after it, and what each apply changed."""
     report, table, changes = journal.change_set_replay(

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from loomwork.operators.journal import change_set_replay
+from loomwork.operators.journal import apply_previewed, change_set_replay, net_effect
 from tests.test_change_sets import COMMAND, SLOT, T0
 
 COMMANDS = COMMAND + ", seq int"
@@ -113,3 +113,24 @@ def test_journal_matches_one_event_after_the_other(spark, seed):
     want, final = plain(slots, commands, events)
     assert report == want and {(*r[1:5], r[5], r[14]) for r in table} == final
     assert {"done", "changed", "repeated", "not_applied"} == {outcome for outcome, _ in want.values()}
+
+
+def test_preview_shows_each_set_alone(spark):
+    overlay = spark.createDataFrame([slot("A", "1", 1, 1), slot("A", "1", 1, 2), slot("B", "1", 1, 1)], SLOT)
+    commands = [command(1, 1, "style_off"), command(2, 1, "delete", "B", "1", 1, 1), command(3, 2, "style_off"), command(4, 2, "style_on"),
+                command(5, 3, "save", "C", "1", 1, 1, active=True), command(6, 3, "style_off")]
+    effect = net_effect(overlay, spark.createDataFrame(commands, COMMANDS), "bo").collect()
+    # Set 2 switches everything on again, which changes nothing but the time.
+    assert {(r.change_set_id, r.product_style, r.position, r.verb) for r in effect} == {
+        (1, "A", 1, "update"), (1, "A", 2, "update"), (1, "B", 1, "delete"), (3, "A", 1, "update"), (3, "A", 2, "update"), (3, "C", 1, "insert")}
+    assert len({r.preview_hash for r in effect}) == 2
+
+
+def test_a_set_is_applied_only_as_previewed(spark):
+    overlay = spark.createDataFrame([slot("A", "1", 1, 1), slot("B", "1", 1, 1)], SLOT)
+    commands = spark.createDataFrame([command(1, 1, "style_off")], COMMANDS)
+    shown = net_effect(overlay, commands, "bo").first().preview_hash
+    later = apply_previewed(overlay, commands, shown, "al", day(9))   # by someone else, later
+    assert {(r.product_style, r.active, r.updated_by) for r in later.collect()} == {("A", False, "al"), ("B", True, "ann")}
+    assert apply_previewed(later, commands, shown, "bo") is None      # nothing is left to switch off
+    assert {tuple(r) for r in apply_previewed(later, commands, None, "bo").collect()} == {tuple(r) for r in later.collect()}
