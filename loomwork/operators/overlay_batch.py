@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomwork.functions.text import is_json
-from loomwork.operators.designs import design_candidates
+from loomwork.functions.text import blank_to_null, is_blank, is_json, norm_key
+from loomwork.operators.designs import art_files, design_candidates, logo_ref
 from loomwork.operators.overlay import GROUP, KEY, DEFAULT_AS_OF, URL_PATTERN
+from loomwork.session import staged
 
 # Legacy NDJSON import ----------------------------------------------------------------
 
-IMPORT_SCHEMA = ("store string, style string, color string, option_row string, position string, design string, "
-                 "scheme string, location string, background string, image_url string")
+#: Fields of a line. Numbers are read as text, so that junk is reported instead of lost.
+IMPORT_SCHEMA = ("fdm4_store string, product_style string, product_color string, logo_code string, color_scheme string, "
+                 "location string, image string, option_row string, position string, cost string")
+COST_PATTERN = r"^-?[0-9]{1,10}(\.[0-9]{1,2})?$"
 
 
 def read_ndjson(spark, path: str) -> DataFrame:
@@ -37,76 +40,68 @@ def read_ndjson(spark, path: str) -> DataFrame:
     return raw.join(splits, ["file", "block"]).select("file", number.alias("line_number"), "line")
 
 
-def overlay_import(lines: DataFrame, style_color: DataFrame, existing: DataFrame,
-                   actor: str = "import", as_of: dt.datetime = DEFAULT_AS_OF):
-    """Import legacy logo rows: returns (per-line outcome report, new rows).
+def _whole(column: str, largest: int) -> Column:
+    """A whole number from 1; blank counts as 1, anything else is null."""
+    text = F.coalesce(blank_to_null(f"row.{column}"), F.lit("1"))
+    number = F.when(text.rlike("^[0-9]{1,4}$"), text.try_cast("int"))
+    return F.when(number.between(1, largest), number)
 
-    Lines are judged in file order: bad JSON, missing fields, bad positions,
-    unknown colours (code or colour name of the style), bad image URLs are
-    coded rejects; among valid lines the first per slot wins; a companion
-    needs an active primary in the table or an earlier valid primary line.
+
+def overlay_import(lines: DataFrame, style_color: DataFrame, designs: DataFrame, existing: DataFrame, actor: str = "import",
+                   as_of: dt.datetime = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Import logo rows of an older system, one JSON object a line.
+
+    ``lines`` has ``file``, ``line_number`` and ``line``; blank lines don't
+    count. Colours come as names, and designs as logo codes that the design
+    library resolves for the store. ``reason`` is the first that holds, or null:
+    ``invalid_json``, ``invalid_value`` (no store or style), ``no_color_code``,
+    ``ambiguous_color``, ``no_design``, ``ambiguous_design``,
+    ``invalid_image_url``, ``no_art`` (no image, and no art in the colour
+    scheme), ``invalid_integer``, ``invalid_cost``, ``orphaned_companion`` (no
+    active primary in the overlay or an earlier line) and ``duplicate_row`` (an
+    earlier line was imported into the slot).
+
+    Returns each line with its slot and ``reason``, and the new overlay. Imported
+    rows overwrite their slot but keep its name and catalog.
     """
-    parsed = lines.withColumn("j", F.from_json("line", IMPORT_SCHEMA))
-    ok_json = is_json("line")
-    def t(c):
-        return F.trim(F.col(f"j.{c}"))
-
-    row = parsed.select(
-        "file", "line_number", ok_json.alias("ok_json"),
-        t("store").alias("fdm4_store"), F.upper(t("style")).alias("product_style"), t("color").alias("color_in"),
-        t("option_row").alias("option_row_t"), t("position").alias("position_t"), F.upper(t("design")).alias("design_id"),
-        F.upper(t("scheme")).alias("color_scheme_id"), t("location").alias("location"),
-        t("background").alias("background"), t("image_url").alias("image_url"))
-    sc = style_color.select(F.upper(F.trim("style_code")).alias("s_style"), F.trim("color_code").alias("s_code"),
-                            F.lower(F.trim("description")).alias("s_name"))
-    by_code = sc.select("s_style", "s_code", F.col("s_code").alias("code_hit"))
-    by_name = sc.groupBy("s_style", "s_name").agg(F.min("s_code").alias("name_hit"))
-    row = (row.join(by_code, (row["product_style"] == by_code["s_style"]) & (row["color_in"] == by_code["s_code"]), "left")
-           .drop("s_style", "s_code")
-           .join(by_name, (row["product_style"] == by_name["s_style"]) & (F.lower(row["color_in"]) == by_name["s_name"]),
-                 "left").drop("s_style", "s_name"))
-    row = row.withColumn("garment_color_code", F.coalesce("code_hit", "name_hit"))
-    row = row.withColumn("option_row", F.when(F.col("option_row_t").rlike(r"^[0-9]{1,4}$"), F.col("option_row_t").cast("int")))
-    row = row.withColumn("position", F.when(F.col("position_t").rlike(r"^[0-9]$"), F.col("position_t").cast("smallint")))
-    def blank(c):
-        return F.col(c).isNull() | (F.col(c) == "")
-
-    reason = (F.when(~F.col("ok_json"), "bad_json")
-              .when(blank("fdm4_store") | blank("product_style") | blank("color_in") | blank("design_id")
-                    | blank("option_row_t") | blank("position_t"), "missing_field")
-              .when(F.col("option_row").isNull() | ~F.col("option_row").between(1, 999)
-                    | F.col("position").isNull() | ~F.col("position").between(1, 3), "bad_position")
-              .when(F.col("garment_color_code").isNull(), "unknown_color")
-              .when(~blank("image_url") & ~F.col("image_url").rlike(URL_PATTERN), "bad_url"))
-    row = row.withColumn("reason", reason)
-    w = Window.partitionBy(*KEY).orderBy("file", "line_number")
-    valid = row.where(F.col("reason").isNull()).withColumn("rank", F.row_number().over(w))
-    first = valid.where(F.col("rank") == 1)
-    primaries_in_file = (first.where(F.col("position") == 1)
-                         .select(*GROUP, F.col("file").alias("p_file"), F.col("line_number").alias("p_line")))
-    table_primary = existing.where((F.col("position") == 1) & F.col("active")).select(*GROUP).withColumn("t_ok", F.lit(True))
-    comp = (first.join(primaries_in_file, GROUP, "left").join(table_primary, GROUP, "left")
-            .withColumn("anchored", (F.col("position") == 1) | F.col("t_ok").isNotNull()
-                        | (F.col("p_line").isNotNull() & (F.struct("p_file", "p_line") < F.struct("file", "line_number")))))
-    imported = comp.where(F.col("anchored"))
-    outcome = (row.join(valid.select("file", "line_number", "rank"), ["file", "line_number"], "left")
-               .join(comp.select("file", "line_number", "anchored"), ["file", "line_number"], "left"))
-    final_reason = (F.when(F.col("reason").isNotNull(), F.col("reason")).when(F.col("rank") > 1, "duplicate")
-                    .when(~F.col("anchored"), "no_primary"))
-    report = outcome.select("file", "line_number", "fdm4_store", "product_style", "garment_color_code",
-                            "option_row", "position",
-                            F.when(final_reason.isNull(), "imported").otherwise("rejected").alias("outcome"),
-                            final_reason.alias("reason"))
-    ts = F.lit(as_of).cast("timestamp")
-    new_rows = imported.select(
-        "fdm4_store", "product_style", "garment_color_code", "design_id", F.col("design_id").alias("logo_code"),
-        F.coalesce("color_scheme_id", F.lit("")).alias("color_scheme_id"), F.coalesce("location", F.lit("")).alias("location"),
-        F.coalesce("background", F.lit("")).alias("background"), F.coalesce("image_url", F.lit("")).alias("image_url"),
-        F.lit(actor).alias("updated_by"), F.lit(None).cast("string").alias("name_override"),
-        F.lit(None).cast("string").alias("catalog_id"), "option_row", "position", F.lit(False).alias("optional"),
-        F.lit(None).cast("decimal(12,2)").alias("cost_override"), F.lit(0).alias("sort_order"),
-        F.lit(True).alias("active"), ts.alias("updated_at"))
-    return report, new_rows
+    text = lines.where(~is_blank("line")).withColumn("valid", is_json("line")).withColumn("row", F.from_json("line", IMPORT_SCHEMA))
+    rows = text.select(
+        "file", "line_number", "valid", *[F.trim(f"row.{c}").alias(c) for c in ("fdm4_store", "product_style", "location")],
+        F.lower(F.trim("row.product_color")).alias("color_name"), norm_key("row.logo_code").alias("logo_code"),
+        F.coalesce(norm_key("row.color_scheme"), F.lit("")).alias("color_scheme_id"), F.coalesce(F.trim("row.image"), F.lit("")).alias("image_url"),
+        _whole("option_row", 999).alias("option_row"), _whole("position", 3).cast("smallint").alias("position"), blank_to_null("row.cost").alias("cost"))
+    colors = (style_color.where(~is_blank("description")).groupBy(F.col("style_code").alias("product_style"), F.lower(F.trim("description")).alias("color_name"))
+              .agg(F.min("color_code").alias("garment_color_code"), (F.min("color_code") != F.max("color_code")).alias("many_colors")))
+    rows = rows.join(colors, ["product_style", "color_name"], "left").withColumn("design_ref", logo_ref(F.col("logo_code")))
+    found = design_candidates(rows, art_files(designs))
+    asked = ["fdm4_store", "design_ref", "color_scheme_id"]
+    primaries = existing.where("active and position = 1").select(*GROUP).distinct().withColumn("has_primary", F.lit(True))
+    rows = rows.join(found, asked, "left").join(primaries, GROUP, "left")
+    choices = F.coalesce(F.size("candidates"), F.lit(0))
+    faulty = (F.when(~F.col("valid"), "invalid_json").when(is_blank("fdm4_store") | is_blank("product_style"), "invalid_value")
+              .when(F.col("garment_color_code").isNull(), "no_color_code").when(F.col("many_colors"), "ambiguous_color")
+              .when(choices < 1, "no_design").when(choices > 1, "ambiguous_design")
+              .when((F.col("image_url") != "") & ~F.col("image_url").rlike(URL_PATTERN), "invalid_image_url")
+              .when((F.col("image_url") == "") & F.col("level").isin(2, 4), "no_art")
+              .when(F.col("position").isNull() | F.col("option_row").isNull(), "invalid_integer")
+              .when(~F.col("cost").rlike(COST_PATTERN), "invalid_cost"))
+    # Lines of one option row are in order; the first good primary anchors all companions after it.
+    place = F.struct("file", "line_number")
+    good = F.col("faulty").isNull()
+    first_primary = F.min(F.when(good & (F.col("position") == 1), place)).over(Window.partitionBy(*GROUP))
+    anchored = good & F.coalesce((F.col("position") == 1) | F.col("has_primary") | (F.col("first_primary") < place), F.lit(False))
+    winner = F.min(F.when(F.col("anchored"), place)).over(Window.partitionBy(*KEY))
+    reason = F.coalesce("faulty", F.when(~F.col("anchored"), "orphaned_companion").when(place > F.col("winner"), "duplicate_row"))
+    judged = staged(rows.withColumn("faulty", faulty).withColumn("first_primary", first_primary).withColumn("anchored", anchored)
+                    .withColumn("winner", winner).withColumn("reason", reason).drop("row"), "import_lines")
+    kept = existing.select(*KEY, "name_override", "catalog_id")
+    imported = judged.where("reason is null").join(kept, KEY, "left").select(
+        *KEY, F.col("candidates")[0].alias("design_id"), "logo_code", "color_scheme_id", F.coalesce("location", F.lit("")).alias("location"),
+        F.lit("").alias("background"), "image_url", F.lit(actor).alias("updated_by"), "name_override", "catalog_id", F.lit(False).alias("optional"),
+        F.col("cost").cast("decimal(12,2)").alias("cost_override"), F.lit(0).alias("sort_order"), F.lit(True).alias("active"),
+        F.lit(as_of).cast("timestamp").alias("updated_at"))
+    table = existing.join(imported.select(*KEY), KEY, "left_anti").unionByName(imported)
+    return judged.select("file", "line_number", *KEY, "reason"), table
 
 
 # Bulk apply and undo ------------------------------------------------------------------

@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.operators import assortment, change_sets, designs, impact, journal, ledger, mix, overlay_csv, projection, quotas, rules, usage
+from loomwork.operators import (assortment, change_sets, designs, impact, journal, ledger, mix, overlay_batch, overlay_csv, projection,
+                                quotas, rules, usage)
 from loomwork.operators import content_apply as content_changes
 from loomwork.operators import json_profile as profile
 from loomwork.operators.overlay import DEFAULT_AS_OF
@@ -84,6 +85,14 @@ def assignment_validate(spark: SparkSession, base: str, root: str | None = None)
         "slot_check": checked.select("command_id", "known", "reason"), "import_report": checked.where("reason is not null")})
 
 
+def overlay_import(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Import the older system's logo export; writes each line's result and the new overlay table."""
+    s = Snapshot(spark, base)
+    lines = _rows(spark, base, "admin_record", "overlay_line").select(F.lit("overlay_line").alias("file"), F.col("line_id").alias("line_number"), "line")
+    report, table = overlay_batch.overlay_import(lines, s["erp_style_color"], s["design_master"], s["logo_assignment"], ACTOR)
+    return _published(spark, root, "overlay_import", {"import_report": report, "logo_assignment": table}).drop("file")
+
+
 def csv_import(spark: SparkSession, base: str, path: str, root: str | None = None) -> DataFrame:
     """Import edited overlay CSV files; writes each line's result and the new overlay table."""
     s = Snapshot(spark, base)
