@@ -1,5 +1,7 @@
 """Projection operators against their reference SQL on the sf0.01 tables."""
 
+import json
+
 import pytest
 
 from loomwork import reference_sql
@@ -52,3 +54,16 @@ def test_catalog_projection(snap01, duck01):
 def test_store_catalog_summary(snap01, duck01):
     df = projection.store_catalog_summary(projection.desired_set(snap01))
     assert assert_same_rows(df, duck01, reference_sql.load("store_catalog_summary")) > 0
+
+
+def test_repeated_details_meet_before_the_item_join(spark):
+    def value(price, *colors):
+        return json.dumps({"product": [{"customPrice": price, "color": [{"colorCode": c, "customPrice": p} for c, p in colors]}]})
+
+    values = [value("7", ("RED", "9"), ("BLU", ""))] * 40 + [value("", ("RED", "4"), ("RED", "0"))] * 40 + [value("1"), "{broken"]
+    detail = spark.createDataFrame([("S_1", "main", "A", "storeData", v) for v in values] + [("S_1", "main", "B", "storeData", value("3"))],
+                                   "site_id string, catalog_id string, product_id string, detail_type string, detail_value string")
+    found = {(r.product_id, r.color_key): (r.catalog_price, r.unpriced, r.parent_price) for r in projection.storefront_products(detail).collect()}
+    smallest = min(v for v in values if v != "{broken")
+    assert json.loads(smallest)["product"][0]["customPrice"] == ""
+    assert found == {("A", "RED"): (4, True, None), ("A", "BLU"): (7, False, None), ("A", None): (1, False, None), ("B", None): (3, False, 3)}
