@@ -67,3 +67,17 @@ def test_repeated_details_meet_before_the_item_join(spark):
     smallest = min(v for v in values if v != "{broken")
     assert json.loads(smallest)["product"][0]["customPrice"] == ""
     assert found == {("A", "RED"): (4, True, None), ("A", "BLU"): (7, False, None), ("A", None): (1, False, None), ("B", None): (3, False, 3)}
+
+
+def test_the_item_master_is_enriched_once(snap01):
+    files = projection.desired_set(snap01).inputFiles()
+    assert files and not any("/erp_item.parquet" in f for f in files)
+
+
+def test_only_reused_barcodes_are_marked(spark, snap01):
+    item = snap01["erp_item"].limit(1).drop("item_number", "upc_code", "style_code")
+    named = spark.createDataFrame([("1", "u1", "A"), ("2", "u2", "A"), ("3", "u2", "B"), ("4", "B", "A"), ("5", "", "A"), ("6", None, "A")],
+                                  "item_number string, upc_code string, style_code string")
+    styles = snap01["erp_style"].limit(1).drop("style_code").crossJoin(spark.createDataFrame([("A",), ("B",), ("B",)], "style_code string"))
+    items = projection.stored_items(snap01.override("erp_item", named.crossJoin(item)).override("erp_style", styles))
+    assert sorted((r.item_number, r.shared) for r in items.collect()) == [("1", False), ("2", True), ("3", True), ("4", True)]
