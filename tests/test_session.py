@@ -2,10 +2,18 @@
 
 import time
 
-from loomwork.session import SHUFFLE_CLEANUP, staged
+import pytest
 
+from loomwork.session import SHUFFLE_CLEANUP, scratch_path, staged
+from loomwork.sources import generations
 
-def test_written_results_leave_no_shuffle_files(spark):
+
+def write_generation(df, name):
+    return df.sparkSession.read.parquet(generations.write_generation(df, scratch_path(df.sparkSession, "tables"), name))
+
+
+@pytest.mark.parametrize("write", [staged, write_generation])
+def test_written_results_leave_no_shuffle_files(spark, write):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
     def shuffles():
@@ -14,7 +22,7 @@ def test_written_results_leave_no_shuffle_files(spark):
 
     before, setting = shuffles(), spark.conf.get(SHUFFLE_CLEANUP, None)
     numbers = spark.range(1000).repartition(5, "id")
-    kept = staged(numbers, "numbers")
+    kept = write(numbers, "numbers")
     for _ in range(50):  # files are removed in the background
         if not (left := shuffles() - before):
             break
